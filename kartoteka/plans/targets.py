@@ -26,8 +26,14 @@ from ..operators.versions import latest_per_key
 from .patient_jobs import ADDRESS_PARTS, DEFAULT_COUNTRY, NO_RIGHTS, SEX_CODES
 from .visit_jobs import RECEPTION_MODES, STATUS_CODES, reception_mode, status_code
 
-NULL = F.lit(None).cast("string")
-EMPTY = F.lit("")
+
+
+def null() -> Column:
+    return F.lit(None).cast("string")
+
+
+def empty() -> Column:
+    return F.lit("")
 
 # Target headers, in the order of the target definitions.
 HEADERS = {
@@ -155,7 +161,7 @@ def _with_lists(v: DataFrame, lists: tuple[DataFrame | None, DataFrame | None])
     """Attach the code lists to the visits; an absent list gives a NULL column."""
     for name, codes in zip(("icd10", "icd9"), lists):
         if codes is None:
-            v = v.withColumn(f"{name}_codes", NULL)
+            v = v.withColumn(f"{name}_codes", null())
         else:
             v = v.join(codes, F.col("id") == F.col(f"_v_{name}"), "left").drop(f"_v_{name}")
     return v
@@ -174,23 +180,23 @@ def build_visits(src: dict[str, DataFrame], run_ts: str, visit_types: dict[str,
     v = _with_lists(v, lists or code_lists(src))
     rights = strip_ws("p_rights")
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"), "JednostkaId": EMPTY, "JednostkaIdImport": F.col("office"),
-        "PacjentId": EMPTY, "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
-        "PracownikId": EMPTY, "PracownikIdImport": F.col("doctor"), "ZasobIdImport": EMPTY,
+        "InstalacjaId": null(), "IdImport": F.col("id"), "JednostkaId": empty(), "JednostkaIdImport": F.col("office"),
+        "PacjentId": empty(), "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
+        "PracownikId": empty(), "PracownikIdImport": F.col("doctor"), "ZasobIdImport": empty(),
         "PracownikNPWZ": F.when(licence_ok("d_pwz"), F.col("d_pwz")), "PracownikPesel": F.col("d_pesel"),
-        "PlatnikIdImportu": EMPTY, "JednostkaRozliczeniowaId": EMPTY, "JednostkaRozliczeniowaIdImportu": EMPTY,
+        "PlatnikIdImportu": empty(), "JednostkaRozliczeniowaId": empty(), "JednostkaRozliczeniowaIdImportu": empty(),
         "DataUtworzenia": F.coalesce(render_timestamp_text("created"), F.lit(run_ts)),
         "DataOd": combine_date_time("date", "timeFrom", "00:00:00"),
         "DataDo": combine_date_time("date", "timeTo", None),
-        "CzasOd": NULL, "CzasDo": NULL,
+        "CzasOd": null(), "CzasDo": null(),
         "Status": status_code("state"), "NFZ": contains_flag("visit_kind", "NFZ"),
-        "NieRozliczaj": F.lit("0"), "Dodatkowy": F.lit("0"), "Komentarz": EMPTY,
-        "TrybPrzyjecia": reception_mode(), "TrybDalszegoLeczenia": NULL,
-        "TypWizyty": recode(strip_ws("visittype"), visit_types) if visit_types else NULL,
-        "KodSwiadczeniaNFZ": NULL,
-        "KodUprawnieniaPacjenta": F.when(rights == NO_RIGHTS, EMPTY).otherwise(blank_to_null(rights)),
+        "NieRozliczaj": F.lit("0"), "Dodatkowy": F.lit("0"), "Komentarz": empty(),
+        "TrybPrzyjecia": reception_mode(), "TrybDalszegoLeczenia": null(),
+        "TypWizyty": recode(strip_ws("visittype"), visit_types) if visit_types else null(),
+        "KodSwiadczeniaNFZ": null(),
+        "KodUprawnieniaPacjenta": F.when(rights == NO_RIGHTS, empty()).otherwise(blank_to_null(rights)),
         "ProceduryICD9": F.col("icd9_codes"), "RozpoznaniaICD10": F.col("icd10_codes"),
-        "DokumentSkierowujacyIdImportu": NULL,
+        "DokumentSkierowujacyIdImportu": null(),
     }
     state = strip_ws("state")
     rules = [
@@ -239,20 +245,20 @@ def build_visit_cards(src: dict[str, DataFrame], run_ts: str, split_diagnoses: b
     codes = F.split(F.col("icd10_codes"), ",")
     issued = render_timestamp_text("date")
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id").cast("string"), "IdImportPrefix": F.lit(VISIT_CARD_PREFIX),
+        "InstalacjaId": null(), "IdImport": F.col("id").cast("string"), "IdImportPrefix": F.lit(VISIT_CARD_PREFIX),
         "DataWystawienia": issued,
         "DataAutoryzacji": F.coalesce(render_timestamp_text("last_revision"), issued, F.lit(run_ts)),
         "PracownikWystawiajacyIdImport": F.col("doctor"), "PracownikWystawiajacyNpwz": F.col("d_pwz"),
         "PracownikWystawiajacyPesel": F.col("d_pesel"), "WizytaIdImport": F.col("id"),
-        "Wywiad": F.col("interview"), "BadaniePrzedmiotowe": F.col("examination"), "PrzyjmowaneLeki": EMPTY,
+        "Wywiad": F.col("interview"), "BadaniePrzedmiotowe": F.col("examination"), "PrzyjmowaneLeki": empty(),
         "PrzebiegLeczenia": F.col("drug_text"), "Zalecenia": merge_text("recommendation", "note"),
-        "Zabiegi": NULL, "Inne": F.col("notes_text"),
+        "Zabiegi": null(), "Inne": F.col("notes_text"),
         "NiezdolnoscOd": render_timestamp_text(F.col("_sl.date_from")),
         "NiezdolnoscDo": render_timestamp_text(F.col("_sl.date_to")),
-        "RozpoznaniaICD10": NULL if split_diagnoses else F.col("icd10_codes"),
-        "RozpoznanieGlowneICD10": F.get(codes, 0) if split_diagnoses else NULL,
+        "RozpoznaniaICD10": null() if split_diagnoses else F.col("icd10_codes"),
+        "RozpoznanieGlowneICD10": F.get(codes, 0) if split_diagnoses else null(),
         "RozpoznanieWspolistniejaceICD10": (F.when(F.size(codes) > 1, F.array_join(F.slice(codes, 2, 1 << 20), ","))
-                                            if split_diagnoses else NULL),
+                                            if split_diagnoses else null()),
         "RozpoznanieOpisowe": F.col("recognition_description"), "ProceduryICD9": F.col("icd9_codes"),
     }
     rules = [
@@ -299,8 +305,8 @@ def build_patients(src: dict[str, DataFrame], rights_ids: dict[str, str] | None
     active = F.lower(strip_ws("is_active"))
     deceased = F.when(active == "false", F.lit("1")).otherwise(F.lit("0"))
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"),
-        "UprawnieniePacjentaId": recode(rights, rights_ids) if rights_ids else NULL,
+        "InstalacjaId": null(), "IdImport": F.col("id"),
+        "UprawnieniePacjentaId": recode(rights, rights_ids) if rights_ids else null(),
         "RodzajPacjenta": F.lit("1"), "Imie": F.col("name"), "Nazwisko": F.col("surname"), "Pesel": F.col("pesel"),
         "DataUrodzenia": _birth_date("birthdate", "date_of_birth"),
         "CzyUmarl": deceased, "DataZgonu": F.when(deceased == "1", render_timestamp_text("deceased_date")),
@@ -310,10 +316,10 @@ def build_patients(src: dict[str, DataFrame], rights_ids: dict[str, str] | None
         "NumerDokumentuTozsamosci": F.col("identity_num"),
         "TypDokumentuTozsamosci": recode(F.lower(strip_ws("identity_type")), identity_types),
         "KrajDokumentuTozsamosciKod": first_available("country", default=DEFAULT_DOCUMENT_COUNTRY),
-        "NrIdentyfikacyjnyUe": EMPTY, "MiejsceUrodzenia": F.col("place_of_birth"), "KodOddzialuNFZ": F.col("ins_code"),
+        "NrIdentyfikacyjnyUe": empty(), "MiejsceUrodzenia": F.col("place_of_birth"), "KodOddzialuNFZ": F.col("ins_code"),
         **_address_out(F.col("_reg"), "Zameldowanie"), **_address_out(residence, "Zamieszkanie"),
-        "Uwagi": EMPTY, "Uchodzca": flag("is_refugee"), "VIP": flag("vip"),
-        "UprawnieniePacjenta": F.when(rights == NO_RIGHTS, EMPTY).otherwise(blank_to_null(rights)),
+        "Uwagi": empty(), "Uchodzca": flag("is_refugee"), "VIP": flag("vip"),
+        "UprawnieniePacjenta": F.when(rights == NO_RIGHTS, empty()).otherwise(blank_to_null(rights)),
         "ImieOpiekuna": F.col("g_name"), "NazwiskoOpiekuna": F.col("g_surname"),
         "PlecOpiekuna": recode(strip_ws("g_sex"), SEX_CODES), "DataUrodzeniaOpiekuna": _birth_date("g_birthdate"),
         "PeselOpiekuna": F.col("g_pesel"), "TelefonOpiekuna": F.col("g_phone"),
@@ -358,12 +364,12 @@ def build_staff(src: dict[str, DataFrame], staff_types: dict[str, str] | None =
     s = lookup(s, profile, "profile", {"role": "role"})
     s = s.join(spec_lists, F.col("profile") == F.col("profile_id"), "left")
     role = F.upper(strip_ws(F.coalesce(blank_to_null("profession_code"), F.col("role"))))
-    staff_type = recode(role, staff_types) if staff_types else NULL
+    staff_type = recode(role, staff_types) if staff_types else null()
     konto = F.when(F.col("has_account"), F.lit("1")).otherwise(F.lit("0"))
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"), "Imie": F.col("u_first"), "Nazwisko": F.col("u_last"),
+        "InstalacjaId": null(), "IdImport": F.col("id"), "Imie": F.col("u_first"), "Nazwisko": F.col("u_last"),
         "Pesel": F.col("pesel"), "Email": F.col("u_email"), "Telefon": F.col("telephone"), "NPWZ": F.col("pwz"),
-        "TytulNaukowyId": NULL, "TytulNaukowyNazwa": F.col("academic_degree"), "TypPersoneluId": NULL,
+        "TytulNaukowyId": null(), "TytulNaukowyNazwa": F.col("academic_degree"), "TypPersoneluId": null(),
         "TypPersoneluNFZ": staff_type, "SpecjalizacjeIds": F.col("spec_ids"),
         "PersonelKierujacy": F.when(role.isin(*physician_roles), "1").otherwise("0"),
         "Konto": konto, "KontoLogin": F.col("u_login"), "NieWymagajZmianyHasla": F.lit("1"),
@@ -386,9 +392,9 @@ def build_permanent_drugs(src: dict[str, DataFrame], run_ts: str) -> TargetResul
     d = lookup(d, src["ver"], "drug", {"ean13": "ean13"}, found="drug_found")
     barcode = F.when(F.col("drug").isNull(), F.col("composition")).otherwise(F.col("ean13"))
     out = {
-        "InstalacjaId": NULL, "PacjentId": NULL, "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
-        "PracownikId": NULL, "PracownikIdImport": NULL, "KodKreskowy": barcode, "DataZalecenia": F.lit(run_ts),
-        "DataZakonczenia": NULL, "Dawkowanie": F.col("recommendation"),
+        "InstalacjaId": null(), "PacjentId": null(), "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
+        "PracownikId": null(), "PracownikIdImport": null(), "KodKreskowy": barcode, "DataZalecenia": F.lit(run_ts),
+        "DataZakonczenia": null(), "Dawkowanie": F.col("recommendation"),
         "Ilosc": plain_decimal_text(dosage_quantity("dosation")), "RodzajIlosci": dosage_unit_code("dosation"),
         "KodOdplatnosci": F.col("payment"),
     }
@@ -415,12 +421,12 @@ def build_care_declarations(src: dict[str, DataFrame]) -> TargetResult:
               "RegonSzkoly", "UlicaSzkoly", "KodPocztowySzkoly", "KodGminySzkoly", "MiejscowoscSzkoly",
               "NrDomuSzkoly", "NrTelefonuSzkoly", "NrUmowyUbezpieczeniowej", "NIP"]
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"), "TypDeklaracjiPOZ": strip_ws("type"), "TypDeklaracjiPOZId": NULL,
+        "InstalacjaId": null(), "IdImport": F.col("id"), "TypDeklaracjiPOZ": strip_ws("type"), "TypDeklaracjiPOZId": null(),
         "DataZlozenia": render_timestamp_text("creation_date"), "DataWygasniecia": render_timestamp_text("deletion_date"),
-        "JednostkaId": NULL, "JednostkaIdImport": unit, "PacjentId": NULL, "PacjentIdImport": F.col("patient"),
-        "PacjentPesel": F.col("p_pesel"), "TypPacjentaId": F.lit("1"), "PracownikId": NULL,
+        "JednostkaId": null(), "JednostkaIdImport": unit, "PacjentId": null(), "PacjentIdImport": F.col("patient"),
+        "PacjentPesel": F.col("p_pesel"), "TypPacjentaId": F.lit("1"), "PracownikId": null(),
         "PracownikIdImport": F.col("personnel"), "PracownikNPWZ": F.col("s_pwz"),
-        "PeselOpiekuna": F.col("g_pesel"), "PeselOpiekuna2": NULL, **{c: NULL for c in school},
+        "PeselOpiekuna": F.col("g_pesel"), "PeselOpiekuna2": null(), **{c: null() for c in school},
         "ProfilaktykaFluorkowa": F.lit("0"), "Komentarz": truncate("note", COMMENT_LIMIT),
     }
     rules = [
@@ -453,16 +459,16 @@ def build_entitlement_documents(src: dict[str, DataFrame]) -> TargetResult:
                {"i_title": "permissions_title", "i_patient": "patient", "i_nfz": "id_nfz"})
     d = lookup(d, src["patient"], "i_patient", {"p_pesel": "pesel"})
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"), "KodDokumentu": F.col("document_name"),
-        "KodUprawnienia": F.col("i_title"), "NazwaDokumentu": F.col("document_name"), "PacjentId": NULL,
+        "InstalacjaId": null(), "IdImport": F.col("id"), "KodDokumentu": F.col("document_name"),
+        "KodUprawnienia": F.col("i_title"), "NazwaDokumentu": F.col("document_name"), "PacjentId": null(),
         "PacjentIdImport": F.col("i_patient"), "PacjentPesel": F.col("p_pesel"), "KodOddzialuNFZ": F.col("i_nfz"),
         "NIP": F.col("nip"), "DataOd": render_timestamp_text("valid_from"), "DataDo": render_timestamp_text("valid_to"),
         "DataWystawienia": F.coalesce(render_timestamp_text("set_date"), render_timestamp_text("receive_date")),
         "KodInstytucjiWystawiajacej": first_available("competent_institution", "issuer"),
         "NazwaInstytucjiWystawiajacej": first_available("issuing_authority", "issuer"),
-        "Numer": F.col("document_number"), "TypOswiadczenia": EMPTY, "PodstawaOswiadczenia": F.col("permission_basis"),
-        "PeselOpiekuna": EMPTY, "RodzajZezwoleniaLubOchrony": F.col("permission_type"),
-        "InstytucjaWystawiajaca": NULL, "EwusId": EMPTY,
+        "Numer": F.col("document_number"), "TypOswiadczenia": empty(), "PodstawaOswiadczenia": F.col("permission_basis"),
+        "PeselOpiekuna": empty(), "RodzajZezwoleniaLubOchrony": F.col("permission_type"),
+        "InstytucjaWystawiajaca": null(), "EwusId": empty(),
     }
     rules = [
         Rule("id_missing", ERROR, F.col("id").isNull()),
@@ -483,12 +489,12 @@ def build_vaccinations(src: dict[str, DataFrame]) -> TargetResult:
     given = render_timestamp_text("datetime")
     dose = first_available("dose", "number_of_dose")
     out = {
-        "InstalacjaId": NULL, "IdImport": F.col("id"), "PacjentIdImport": F.col("patient"),
+        "InstalacjaId": null(), "IdImport": F.col("id"), "PacjentIdImport": F.col("patient"),
         "PacjentPesel": F.col("p_pesel"), "PracownikIdImport": F.col("_staff"), "PracownikNPWZ": F.col("s_pwz"),
         "PracownikPesel": F.col("s_pesel"), "Nazwa": F.col("drug"), "MiejscePodania": F.col("vaccination_site"),
         "NrSerii": F.col("vaccine_series"), "DataPodania": given,
-        "DataWaznosci": render_timestamp_text("expiration_date"), "DrogaPodaniaId": NULL,
-        "CzyZKalendarza": calendar, "SzczepienieId": NULL, "Dawka": dose,
+        "DataWaznosci": render_timestamp_text("expiration_date"), "DrogaPodaniaId": null(),
+        "CzyZKalendarza": calendar, "SzczepienieId": null(), "Dawka": dose,
     }
     rules = [
         Rule("date_missing", ERROR, given.isNull(), F.col("datetime")),

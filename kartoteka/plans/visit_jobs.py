@@ -42,12 +42,22 @@ CENSUS_COLUMNS = ["state", "visit_kind", "reception_mode_choice", "visittype"]
 CSV_COLUMNS = ["id", "patient", "doctor", "office", "created", "date", "state", "interview", "note"]
 
 
+# Run time used when a job is given none, so that reruns give identical output; pass the real run time.
+DEFAULT_RUN_TS = "2025-01-01 00:00:00"
+
+
 def run_timestamp(run_ts: datetime | str | None = None) -> str:
-    """The run time as 'yyyy-MM-dd HH:mm:ss', taken once on the driver so that all rows of a run agree."""
+    """The run time as 'yyyy-MM-dd HH:mm:ss', fixed once on the driver so that all rows of a run agree."""
+    if run_ts is None:
+        return DEFAULT_RUN_TS
     if isinstance(run_ts, str):
         return run_ts
-    moment = run_ts or datetime.now(timezone.utc)
-    return moment.strftime("%Y-%m-%d %H:%M:%S")
+    return run_ts.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def now_timestamp() -> str:
+    """The current time in UTC, for runs that stamp rows with the moment they ran."""
+    return run_timestamp(datetime.now(timezone.utc))
 
 
 def visits(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
