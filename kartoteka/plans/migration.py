@@ -129,13 +129,16 @@ BUILDERS = {
 
 
 def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> DataFrame:
-    """Write accepted rows as the target CSV, rejected rows and issues as tables; return the accepted rows."""
+    """Build the target once as a routed table, then write from it the target CSV (accepted rows), the
+    rejected rows and the issues; return the accepted rows."""
     base = f"{folder}/{result.name}"
-    write_table(result.accepted, f"{base}/accepted")
+    write_table(result.routed, f"{base}/routed")
+    written = result.over(spark.read.parquet(f"{base}/routed"))
+    write_table(written.accepted, f"{base}/accepted")
     accepted = spark.read.parquet(f"{base}/accepted")
     write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}", single_file=True)
-    write_table(result.rejected, f"{base}/rejected")
-    write_table(result.issues, f"{base}/issues")
+    write_table(written.rejected, f"{base}/rejected")
+    write_table(written.issues, f"{base}/issues")
     return accepted
 
 
@@ -203,11 +206,9 @@ def migrate_export(spark: SparkSession, objects: DataFrame, folder: str, run_ts:
                              F.count_if(F.col("corrupt").isNotNull()).alias("rejected"))]
     for result in results:
         write_target(spark, result, folder)
-        accepted = spark.read.parquet(f"{folder}/{result.name}/accepted").agg(F.count(F.lit(1)).alias("n"))
-        rejected = spark.read.parquet(f"{folder}/{result.name}/rejected").agg(F.count(F.lit(1)).alias("n"))
-        summaries.append(accepted.crossJoin(rejected.withColumnRenamed("n", "r")).select(
-            F.lit(result.name).alias("step"), (F.col("n") + F.col("r")).alias("read"),
-            F.col("n").alias("accepted"), F.col("r").alias("rejected")))
+        summaries.append(spark.read.parquet(f"{folder}/{result.name}/routed").agg(
+            F.lit(result.name).alias("step"), F.count(F.lit(1)).alias("read"),
+            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
     issues = reduce(DataFrame.unionByName, [spark.read.parquet(f"{folder}/{r.name}/issues") for r in results])
     write_table(issues, f"{folder}/issue_log")
     summary = reduce(DataFrame.unionByName, summaries)

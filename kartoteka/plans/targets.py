@@ -106,10 +106,35 @@ DEFAULT_DOCUMENT_COUNTRY = "PL"
 
 @dataclass
 class TargetResult:
+    """A routed target: one row per driving row with its key, target columns, errors, warnings and verdict.
+
+    ``accepted``, ``rejected`` and ``issues`` are views of ``routed``. A job that needs several of them writes
+    ``routed`` once and takes the views of the written table (:meth:`over`), so the target is built once.
+    """
+
     name: str
-    accepted: DataFrame
-    rejected: DataFrame
-    issues: DataFrame
+    routed: DataFrame
+
+    def over(self, routed: DataFrame) -> TargetResult:
+        return TargetResult(self.name, routed)
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.routed.where("accepted").select(*COLUMNS[self.name])
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.routed.where(~F.col("accepted")).select("row_key", "errors", "warnings", *COLUMNS[self.name])
+
+    @property
+    def issues(self) -> DataFrame:
+        def tagged(col: str, severity: str) -> Column:
+            return F.transform(col, lambda r: F.struct(r.alias("rule"), F.lit(severity).alias("severity")))
+
+        return (self.routed
+                .select("row_key", F.explode(F.concat(tagged("errors", ERROR), tagged("warnings", WARNING)))
+                        .alias("_i"))
+                .select(F.lit(self.name).alias("target"), "row_key", "_i.rule", "_i.severity"))
 
 
 def _text(c: Column) -> Column:
@@ -122,18 +147,9 @@ def finish(name: str, rows: DataFrame, key: str, rules: list[Rule], out: dict[st
     if missing:
         raise ValueError(f"{name}: no rule for columns {sorted(missing)}")
     routed = route(rows.select("*", *[_text(out[c]).alias(f"_t_{c}") for c in COLUMNS[name]]), rules)
-    target_cols = [F.col(f"_t_{c}").alias(c) for c in COLUMNS[name]]
-    accepted = routed.where("accepted").select(*target_cols)
-    rejected = routed.where(~F.col("accepted")).select(F.col(key).cast("string").alias("row_key"), "errors",
-                                                       "warnings", *target_cols)
-    issues = (routed.select(F.col(key).cast("string").alias("row_key"),
-                            F.explode(F.concat(F.transform("errors", lambda r: F.struct(r.alias("rule"),
-                                                                                        F.lit(ERROR).alias("severity"))),
-                                               F.transform("warnings", lambda r: F.struct(r.alias("rule"),
-                                                                                          F.lit(WARNING).alias("severity")))))
-                            .alias("_i"))
-              .select(F.lit(name).alias("target"), "row_key", "_i.rule", "_i.severity"))
-    return TargetResult(name, accepted, rejected, issues)
+    routed = routed.select(F.col(key).cast("string").alias("row_key"),
+                           *[F.col(f"_t_{c}").alias(c) for c in COLUMNS[name]], "errors", "warnings", "accepted")
+    return TargetResult(name, routed)
 
 
 def _person_cols(prefix: str) -> dict[str, str]:

@@ -42,10 +42,14 @@ _BARE_OBJECT = r"\A\s*<object\b[^<>]*(/>|>\s*</object>)\s*\z"
 _FIELD_INNER = r"(?s)<field\b(?:[^<>]*?/>|[^<>]*>(.*?)</field>)"
 
 
-def _well_formed(xml: Column, parsed: Column) -> Column:
-    structure_ok = F.regexp_replace(xml, _FIELD_ELEMENT, "").rlike(_BARE_OBJECT)
+def _structure_ok(xml: Column) -> Column:
+    """True when the text is one ``object`` element holding only field elements, with white space around it."""
+    return F.coalesce(F.regexp_replace(xml, _FIELD_ELEMENT, "").rlike(_BARE_OBJECT), F.lit(False))
+
+
+def _well_formed(parsed: Column, structure_ok: Column) -> Column:
     return (parsed["_corrupt_record"].isNull() & parsed["_model"].isNotNull() & parsed["_pk"].isNotNull()
-            & F.coalesce(structure_ok, F.lit(False)))
+            & structure_ok)
 
 
 def _fields(parsed: Column, inner: Column) -> Column:
@@ -74,9 +78,12 @@ def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
     xml = F.col(xml_col)
     parsed = F.from_xml(xml, XML_SCHEMA, XML_OPTIONS)
     others = [c for c in objects.columns if c != xml_col]
-    staged = objects.select(*others, xml.alias("_xml"), parsed.alias("_p"))
-    staged = staged.select("*", _well_formed(F.col("_xml"), F.col("_p")).alias("_ok"),
-                           F.regexp_extract_all(F.col("_xml"), F.lit(_FIELD_INNER), 1).alias("_inner"))
+    # The costly per-row steps come out of a one-element generator: Catalyst keeps filters on generated columns
+    # above it, so a later filter such as "well-formed only" cannot copy the parse into itself and run it again.
+    once = F.struct(parsed.alias("_p"), _structure_ok(xml).alias("_s"),
+                    F.regexp_extract_all(xml, F.lit(_FIELD_INNER), 1).alias("_inner"))
+    staged = objects.select(*others, xml.alias("_xml"), F.inline(F.array(once)))
+    staged = staged.select(*others, "_xml", "_p", "_inner", _well_formed(F.col("_p"), F.col("_s")).alias("_ok"))
     ok, inner = F.col("_ok"), F.col("_inner")
     return staged.select(
         *others,
