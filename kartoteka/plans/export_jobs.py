@@ -5,15 +5,20 @@ Each ``*_job`` function takes the session and the folder holding the tables and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import not_blank
 from ..session import run_folder
 from ..sources import export as ex
 from ..sources.sinks import write_json_lines, write_table
 
 RECORD_COLUMNS = ["object_id", "source_file", "model", "pk", "fields", "corrupt"]
 DEFAULT_MODELS = ("gabinet.visit", "gabinet.patient")
+# Per-model tables written at the same time when staging.
+MODEL_WRITERS = 4
 
 
 def ingest(objects: DataFrame) -> DataFrame:
@@ -21,6 +26,17 @@ def ingest(objects: DataFrame) -> DataFrame:
     return ex.parse_objects(objects).select(*RECORD_COLUMNS)
 
 
+def parsed_once(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Parse the export once into a records table below ``folder`` and return it read back.
+
+    Jobs that use the records in several branches read the written table, so each branch scans only the
+    columns it needs instead of parsing the XML again, and a lost executor re-reads the table instead of
+    re-parsing.
+    """
+    write_table(ex.read_records(spark, tables_dir), f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records")
+
+
 def export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the export and write the records table; the result is the table as written."""
     path = write_table(ingest(ex.read_export_objects(spark, tables_dir)), f"{run_folder(spark, 'records')}/records")
@@ -119,15 +135,17 @@ def write_model_tables(spark: SparkSession, staged: DataFrame, path: str) -> dic
     staged_back = spark.read.parquet(records_path)
     names = (staged_back.select("model", F.explode(F.map_keys("values")).alias("name")).distinct()
              .groupBy("model").agg(F.sort_array(F.collect_list("name")).alias("names")))
-    written = {}
-    for row in names.collect():
+
+    def write_model(row) -> tuple[str, str]:
         model_rows = staged_back.where(F.col("model") == row["model"])
         cols = [F.col("pk"), F.col("object_id")] + [F.col("values")[n].alias(n) for n in row["names"]
                                                      if n not in ("pk", "object_id")]
-        target = f"{path}/tables/{row['model']}"
-        write_table(model_rows.select(*cols), target)
-        written[row["model"]] = target
-    return written
+        return row["model"], write_table(model_rows.select(*cols), f"{path}/tables/{row['model']}")
+
+    # One small job per model, bounded by the number of models; they are submitted together so that the
+    # many small models share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=MODEL_WRITERS) as pool:
+        return dict(pool.map(write_model, names.collect()))
 
 
 def export_stage_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,3 +153,32 @@ def export_stage_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "staged")
     write_model_tables(spark, staged_records(ex.read_records(spark, tables_dir)), folder)
     return spark.read.parquet(f"{folder}/records").select("model", "pk", "object_id", "values")
+
+
+def dangling_references(records: DataFrame) -> DataFrame:
+    """References between export objects that point at no object of the target model.
+
+    A reference is a field with both a relation kind and a target model: its value for a key field, or each
+    nested key of a many-to-many field; a NULL or blank value refers to nothing. Keys are compared as exact text
+    with the target objects' pk. One row per distinct (model, pk, field, target model, key), with
+    ``target_exported`` telling whether the export holds any object of the target model at all, so that a
+    model left out of the export can be told apart from single missing rows.
+    """
+    refs = (ex.cells(records).where(F.col("rel").isNotNull() & F.col("to").isNotNull())
+            .select("model", "pk", "name", "to",
+                    F.explode(F.when(F.col("refs").isNotNull(), F.col("refs"))
+                              .otherwise(F.array(F.col("value")))).alias("key"))
+            .where(not_blank("key"))
+            .distinct())
+    objects = ex.well_formed(records)
+    keys = objects.select(F.col("model").alias("_to"), F.col("pk").alias("_key")).distinct()
+    exported = objects.select(F.col("model").alias("_model")).distinct().withColumn("_exported", F.lit(True))
+    dangling = refs.join(keys, (F.col("to") == F.col("_to")) & (F.col("key") == F.col("_key")), "left_anti")
+    return (dangling.join(exported, F.col("to") == F.col("_model"), "left")
+            .select("model", "pk", "name", "to", "key",
+                    F.coalesce(F.col("_exported"), F.lit(False)).alias("target_exported")))
+
+
+def export_reference_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the export once and list every reference that points at no exported object."""
+    return dangling_references(parsed_once(spark, tables_dir, run_folder(spark, "export_orphans")))

@@ -6,16 +6,17 @@ written partitioned by model; each model's source table then reads only its own
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dosage import dosage_quantity, dosage_unit_code
-from ..functions.text import not_blank, strip_ws
+from ..functions.text import not_blank
 from ..session import run_folder
 from ..sources import export as ex
-from ..sources.sinks import write_jdbc, read_jdbc, write_table, write_target_csv
+from ..sources.sinks import SINGLE_FILE_MAX_ROWS, read_jdbc, write_jdbc, write_table, write_target_csv
 from ..sources.staged import read_table
 from . import targets as tg
 from .export_jobs import staged_records
@@ -82,23 +83,49 @@ SOURCE_MODELS = {
 }
 
 
-def _typed(value, dtype: str):
+def _typed_sql(name: str, dtype: str) -> str:
+    """SQL for one source column read from the staged ``values`` map."""
+    value = f"try_element_at(`values`, '{name}')"
     if dtype == "string":
-        return value
-    if dtype == "array<bigint>":
-        keys = F.filter(F.split(value, ","), lambda k: k != "")
-        return F.transform(keys, lambda k: k.try_cast("bigint"))
-    return strip_ws(value).try_cast(dtype)
+        typed = value
+    elif dtype == "array<bigint>":
+        typed = f"transform(filter(split({value}, ','), k -> k != ''), k -> try_cast(k AS bigint))"
+    else:
+        typed = rf"try_cast(regexp_replace({value}, r'\A\s+|\s+\z', '') AS {dtype})"
+    return f"{typed} AS `{name}`"
 
 
 def source_table(staged: DataFrame, table: str) -> DataFrame:
-    """One model's source table from staged records: ``id`` from pk, the named fields, NULL when absent."""
+    """One model's source table from staged records: ``id`` from pk, the named fields, NULL when absent.
+
+    Relation keys are trimmed and read with ``try_cast``, so a blank or non-numeric key becomes NULL.
+    """
     model, columns = SOURCE_MODELS[table]
-    rows = staged.where(F.col("model") == model)
-    cols = [F.col("pk").try_cast("bigint").alias("id")]
-    for name, dtype in columns.items():
-        cols.append(_typed(F.try_element_at(F.col("values"), F.lit(name)), dtype).alias(name))
-    return rows.select(*cols)
+    return (staged.where(F.col("model") == model)
+            .selectExpr("try_cast(pk AS bigint) AS id", *[_typed_sql(n, t) for n, t in columns.items()]))
+
+
+class ExportSources(dict):
+    """Source tables of the staged export, each built when a target first asks for it."""
+
+    def __init__(self, staged: DataFrame):
+        super().__init__()
+        self._staged = staged
+
+    def __contains__(self, name: object) -> bool:
+        return name in SOURCE_MODELS
+
+    def build_all(self) -> None:
+        """Build every source table now, before several threads share this mapping."""
+        for name in SOURCE_MODELS:
+            self[name]
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in SOURCE_MODELS:
+            raise KeyError(name)
+        table = source_table(self._staged, name)
+        self[name] = table
+        return table
 
 
 def stage_export(spark: SparkSession, objects: DataFrame, folder: str) -> DataFrame:
@@ -107,14 +134,17 @@ def stage_export(spark: SparkSession, objects: DataFrame, folder: str) -> DataFr
     return spark.read.parquet(f"{folder}/staged")
 
 
-def export_sources(staged: DataFrame) -> dict[str, DataFrame]:
-    return {name: source_table(staged, name) for name in SOURCE_MODELS}
+def export_sources(staged: DataFrame) -> ExportSources:
+    return ExportSources(staged)
 
 
 def staged_sources(spark: SparkSession, tables_dir: str, names: list[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in names}
 
 
+# Targets built and written at the same time by one migration run.
+TARGET_WORKERS = 4
+
 BUILDERS = {
     "visits": lambda src, run_ts: tg.build_visits(src, run_ts),
     "visit_cards": lambda src, run_ts: tg.build_visit_cards(src, run_ts),
@@ -136,7 +166,7 @@ def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> D
     written = result.over(spark.read.parquet(f"{base}/routed"))
     write_table(written.accepted, f"{base}/accepted")
     accepted = spark.read.parquet(f"{base}/accepted")
-    write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}", single_file=True)
+    write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}", single_file_max_rows=SINGLE_FILE_MAX_ROWS)
     write_table(written.rejected, f"{base}/rejected")
     write_table(written.issues, f"{base}/issues")
     return accepted
@@ -198,17 +228,31 @@ def migrate_export(spark: SparkSession, objects: DataFrame, folder: str, run_ts:
     records = spark.read.parquet(f"{folder}/records")
     write_table(staged_records(records), f"{folder}/staged", partition_by=["model"])
     src = export_sources(spark.read.parquet(f"{folder}/staged"))
+    src.build_all()
     lists = tg.code_lists(src)
-    results = [tg.build_visits(src, run_ts, lists=lists), tg.build_visit_cards(src, run_ts, lists=lists)]
-    results += [BUILDERS[name](src, run_ts) for name in BUILDERS if name not in ("visits", "visit_cards")]
+
+    def build(name: str) -> tg.TargetResult:
+        if name == "visits":
+            return tg.build_visits(src, run_ts, lists=lists)
+        if name == "visit_cards":
+            return tg.build_visit_cards(src, run_ts, lists=lists)
+        return BUILDERS[name](src, run_ts)
+
+    def build_and_write(name: str) -> DataFrame:
+        result = build(name)
+        write_target(spark, result, folder)
+        return spark.read.parquet(f"{folder}/{name}/routed").agg(
+            F.lit(name).alias("step"), F.count(F.lit(1)).alias("read"),
+            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+
+    # The targets are independent Spark jobs; submitting them together lets the small ones share the cluster
+    # with the large ones instead of running one after another.
+    with ThreadPoolExecutor(max_workers=TARGET_WORKERS) as pool:
+        target_summaries = list(pool.map(build_and_write, BUILDERS))
     summaries = [records.agg(F.lit("export").alias("step"), F.count(F.lit(1)).alias("read"),
                              F.count_if(F.col("corrupt").isNull()).alias("accepted"),
-                             F.count_if(F.col("corrupt").isNotNull()).alias("rejected"))]
-    for result in results:
-        write_target(spark, result, folder)
-        summaries.append(spark.read.parquet(f"{folder}/{result.name}/routed").agg(
-            F.lit(result.name).alias("step"), F.count(F.lit(1)).alias("read"),
-            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")))
+                             F.count_if(F.col("corrupt").isNotNull()).alias("rejected"))] + target_summaries
+    results = [tg.TargetResult(name, spark.read.parquet(f"{folder}/{name}/routed")) for name in BUILDERS]
     issues = reduce(DataFrame.unionByName, [spark.read.parquet(f"{folder}/{r.name}/issues") for r in results])
     write_table(issues, f"{folder}/issue_log")
     summary = reduce(DataFrame.unionByName, summaries)

@@ -23,7 +23,7 @@ from ..operators.lookups import lookup
 from ..operators.validation import ERROR, WARNING, Rule, route, rule_counts
 from ..operators.versions import VERSION_KEY, distinct_versions, latest_per_key
 from ..session import run_folder
-from ..sources.sinks import write_table, write_text
+from ..sources.sinks import SINGLE_FILE_MAX_ROWS, write_table, write_text
 from ..sources.staged import read_table
 
 # Visit states and their target status codes; 'Archiwalna' (archived) counts as done.
@@ -259,15 +259,29 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select("id", csv_line(CSV_COLUMNS).alias("line"))
 
 
-def visit_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Render visit rows as CSV records and write them after a header line."""
+def visit_csv_export_job(spark: SparkSession, tables_dir: str,
+                         single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> DataFrame:
+    """Render visit rows as CSV records and write them as CSV files with a header line.
+
+    The records are written as a table first. The CSV file is then written from it, as one file when the table
+    is small and otherwise as parallel part files, each a CSV file with its own header line.
+    """
     lines = csv_lines(visits(spark, tables_dir, CSV_COLUMNS))
     folder = run_folder(spark, "visit_csv")
     write_table(lines, f"{folder}/lines")
     back = spark.read.parquet(f"{folder}/lines")
-    header = spark.range(1).select(F.lit(";".join(CSV_COLUMNS)).alias("line"), F.lit(0).alias("_part"))
-    body = back.select("line", F.lit(1).alias("_part"))
-    write_text(header.unionByName(body).coalesce(1).sortWithinPartitions("_part"), "line", f"{folder}/visits.csv")
+    header = ";".join(CSV_COLUMNS)
+    n = back.count()
+    if n == 0:
+        out = spark.range(1).select(F.lit(header).alias("line"))
+    else:
+        parts = back.coalesce(1) if n <= single_file_max_rows else back
+        # Row numbers restart at partition_index << 33 in every partition, so this marks each part's first row
+        # without a shuffle; that row carries the header line in front of it.
+        first = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 33)) == 0
+        out = parts.select(F.when(first, F.concat(F.lit(header + "\n"), F.col("line")))
+                           .otherwise(F.col("line")).alias("line"))
+    write_text(out, "line", f"{folder}/visits.csv")
     return back
 
 

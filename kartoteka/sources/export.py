@@ -52,25 +52,25 @@ def _well_formed(parsed: Column, structure_ok: Column) -> Column:
             & structure_ok)
 
 
-def _fields(parsed: Column, inner: Column) -> Column:
-    """The canonical field list from the parsed ``field`` array."""
-
-    def one(f: Column, i: Column) -> Column:
-        is_m2m = (f["_rel"] == F.lit(MANY_TO_MANY)) | f["object"].isNotNull()
-        is_m2m = F.coalesce(is_m2m, F.lit(False))
-        looks_empty = f["_VALUE"].isNull() & f["None"].isNull() & f["object"].isNull()
-        raw = F.get(inner, i)
-        # from_xml turns a white-space-only text into NULL, like an empty element; the raw text tells them apart.
-        text = F.coalesce(f["_VALUE"], F.when(looks_empty & raw.rlike(r"\A\s+\z"), raw), F.lit(""))
-        value = F.when(is_m2m | f["None"].isNotNull(), F.lit(None).cast("string")).otherwise(text)
-        refs = F.when(is_m2m, F.coalesce(F.transform(f["object"], lambda o: o["_pk"]),
-                                         F.array().cast("array<string>")))
-        return F.struct(
-            f["_name"].alias("name"), f["_type"].alias("type"), f["_rel"].alias("rel"), f["_to"].alias("to"),
-            value.alias("value"), (f["None"].isNotNull() & ~is_m2m).alias("is_null"), refs.alias("refs"),
-        )
-
-    return F.coalesce(F.transform(parsed["field"], one), F.array().cast(f"array<{FIELD_TYPE}>"))
+# The canonical field list from the parsed ``field`` array of ``_p`` and the raw field texts ``_inner``, as one
+# SQL higher-order function. A many-to-many field (rel ManyToManyRel, or nested objects) has no value and lists
+# the nested keys in ``refs``. from_xml turns a white-space-only text into NULL, like an empty element; the raw
+# text of the same field tells them apart.
+_FIELDS_SQL = rf"""
+coalesce(transform(_p.field, (f, i) -> named_struct(
+    'name', f._name, 'type', f._type, 'rel', f._rel, 'to', f._to,
+    'value', CASE WHEN coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false) OR f.None IS NOT NULL
+                  THEN CAST(NULL AS STRING)
+                  ELSE coalesce(f._VALUE,
+                                CASE WHEN f._VALUE IS NULL AND f.None IS NULL AND f.object IS NULL
+                                          AND get(_inner, i) RLIKE r'\A\s+\z'
+                                     THEN get(_inner, i) END,
+                                '') END,
+    'is_null', f.None IS NOT NULL AND NOT coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false),
+    'refs', CASE WHEN coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false)
+                 THEN coalesce(transform(f.object, o -> o._pk), CAST(array() AS array<string>)) END)),
+    CAST(array() AS array<{FIELD_TYPE}>))
+"""
 
 
 def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
@@ -84,12 +84,12 @@ def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
                     F.regexp_extract_all(xml, F.lit(_FIELD_INNER), 1).alias("_inner"))
     staged = objects.select(*others, xml.alias("_xml"), F.inline(F.array(once)))
     staged = staged.select(*others, "_xml", "_p", "_inner", _well_formed(F.col("_p"), F.col("_s")).alias("_ok"))
-    ok, inner = F.col("_ok"), F.col("_inner")
+    ok = F.col("_ok")
     return staged.select(
         *others,
         F.when(ok, F.col("_p._model")).alias("model"),
         F.when(ok, F.col("_p._pk")).alias("pk"),
-        F.when(ok, _fields(F.col("_p"), inner)).alias("fields"),
+        F.when(ok, F.expr(_FIELDS_SQL)).alias("fields"),
         F.when(~ok, F.col("_xml")).alias("corrupt"),
     )
 

@@ -173,3 +173,23 @@ def staged(recs):
                 values[f["name"]] = text(f)
         out[(m, pk, oid, tuple(sorted(values.items())))] += 1
     return out
+
+
+def dangling(recs):
+    """References (key fields and nested keys) whose target model holds no object with that pk."""
+    import re
+    keys = {(p[0], p[1]) for _, _, p, _ in recs if p}
+    models = {p[0] for _, _, p, _ in recs if p}
+    out = set()
+    for _, _, p, _ in recs:
+        if not p:
+            continue
+        for f in p[2]:
+            if f["rel"] is None or f["to"] is None:
+                continue
+            for k in (f["refs"] if f["refs"] is not None else [f["value"]]):
+                if k is None or re.fullmatch(r"[ \t\n\x0b\f\r]*", k):
+                    continue
+                if (f["to"], k) not in keys:
+                    out.add((p[0], p[1], f["name"], f["to"], k, f["to"] in models))
+    return Counter(out)

@@ -197,3 +197,29 @@ def test_prescriptions_follow_recipe_lines(spark):
     staged = latest.select("model", "pk", ex.last_field_map("fields").alias("values"))
     got = migration.prescription_summary(staged).collect()
     assert [(r["visit"], r["drugs"], r["n_drugs"]) for r in got] == [("5", ["Ibuprom", "Apap"], 2)]
+
+
+def test_dangling_references(both):
+    df, rows = both
+    got = spark_rows(ej.dangling_references(ex.parse_objects(df)))
+    expected = oracle.dangling(oracle.records(rows))
+    assert got == expected, diff(got, expected)
+
+
+def test_dangling_references_cases(spark):
+    # Made-up objects: one key found, one missing, one blank, a nested list with one missing key, and a
+    # reference into a model that the export does not hold at all.
+    rows = [
+        (1, "a.xml", '<object model="gabinet.visit" pk="1"><field name="patient" rel="ManyToOneRel" '
+                     'to="gabinet.patient">7</field><field name="doctor" rel="ManyToOneRel" to="gabinet.person">'
+                     '9</field><field name="office" rel="ManyToOneRel" to="gabinet.office"> </field></object>'),
+        (2, "a.xml", '<object model="gabinet.patient" pk="7"><field name="user" rel="ManyToOneRel" '
+                     'to="auth.user">3</field></object>'),
+        (3, "a.xml", '<object model="gabinet.profile" pk="5"><field name="specialties" rel="ManyToManyRel" '
+                     'to="gabinet.patient"><object pk="7"></object><object pk="8"></object></field></object>'),
+    ]
+    df = spark.createDataFrame(rows, "object_id bigint, source_file string, xml string")
+    got = sorted(tuple(r) for r in ej.dangling_references(ex.parse_objects(df)).collect())
+    assert got == [("gabinet.patient", "7", "user", "auth.user", "3", False),
+                   ("gabinet.profile", "5", "specialties", "gabinet.patient", "8", True),
+                   ("gabinet.visit", "1", "doctor", "gabinet.person", "9", False)]

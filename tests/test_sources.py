@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -62,3 +63,25 @@ def test_json_lines_files_hold_one_document_per_object(spark, data_root):
     df = ej.export_to_json_lines_job(spark, f"{data_root}/sf0.001")
     docs = [json.loads(r["json"]) for r in df.collect()]
     assert docs and all(set(d) == {"model", "pk", "fields"} for d in docs)
+
+
+@pytest.mark.parametrize("single_file_max_rows", [0, 10**9])
+def test_visit_csv_files_have_header_and_every_record(spark, data_root, single_file_max_rows):
+    from urllib.parse import urlparse
+
+    from kartoteka.plans import visit_jobs
+
+    lines = visit_jobs.visit_csv_export_job(spark, f"{data_root}/sf0.01", single_file_max_rows=single_file_max_rows)
+    records = [r["line"] for r in lines.collect()]
+    job_folder = urlparse(lines.inputFiles()[0]).path.rsplit("/lines/", 1)[0]
+    parts = sorted(p for p in glob.glob(f"{job_folder}/visits.csv/part-*") if os.path.getsize(p) > 0)
+    assert len(parts) == 1 if single_file_max_rows else len(parts) >= 1
+    header = "id;patient;doctor;office;created;date;state;interview;note"
+    bodies = []
+    for path in parts:
+        with open(path, encoding="utf-8") as f:
+            text = f.read()
+        assert text.startswith(header + "\n")
+        bodies.append(text[len(header) + 1:])
+    # Records may hold line breaks inside quotes, so compare physical lines as multisets.
+    assert sorted("".join(bodies).split("\n")) == sorted("".join(r + "\n" for r in records).split("\n"))
