@@ -53,7 +53,8 @@ def _well_formed(parsed: Column, structure_ok: Column) -> Column:
 
 
 # The canonical field list from the parsed ``field`` array of ``_p`` and the raw field texts ``_inner``, as one
-# SQL higher-order function. A many-to-many field (rel ManyToManyRel, or nested objects) has no value and lists
+# SQL higher-order function. The raw texts are extracted only for a field that from_xml reports as empty, which
+# is rare, instead of for every row. A many-to-many field (rel ManyToManyRel, or nested objects) has no value and lists
 # the nested keys in ``refs``. from_xml turns a white-space-only text into NULL, like an empty element; the raw
 # text of the same field tells them apart.
 _FIELDS_SQL = rf"""
@@ -63,8 +64,9 @@ coalesce(transform(_p.field, (f, i) -> named_struct(
                   THEN CAST(NULL AS STRING)
                   ELSE coalesce(f._VALUE,
                                 CASE WHEN f._VALUE IS NULL AND f.None IS NULL AND f.object IS NULL
-                                          AND get(_inner, i) RLIKE r'\A\s+\z'
-                                     THEN get(_inner, i) END,
+                                          AND get(regexp_extract_all(_xml, r'{_FIELD_INNER}', 1), i)
+                                              RLIKE r'\A\s+\z'
+                                     THEN get(regexp_extract_all(_xml, r'{_FIELD_INNER}', 1), i) END,
                                 '') END,
     'is_null', f.None IS NOT NULL AND NOT coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false),
     'refs', CASE WHEN coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false)
@@ -80,10 +82,9 @@ def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
     others = [c for c in objects.columns if c != xml_col]
     # The costly per-row steps come out of a one-element generator: Catalyst keeps filters on generated columns
     # above it, so a later filter such as "well-formed only" cannot copy the parse into itself and run it again.
-    once = F.struct(parsed.alias("_p"), _structure_ok(xml).alias("_s"),
-                    F.regexp_extract_all(xml, F.lit(_FIELD_INNER), 1).alias("_inner"))
+    once = F.struct(parsed.alias("_p"), _structure_ok(xml).alias("_s"))
     staged = objects.select(*others, xml.alias("_xml"), F.inline(F.array(once)))
-    staged = staged.select(*others, "_xml", "_p", "_inner", _well_formed(F.col("_p"), F.col("_s")).alias("_ok"))
+    staged = staged.select(*others, "_xml", "_p", _well_formed(F.col("_p"), F.col("_s")).alias("_ok"))
     ok = F.col("_ok")
     return staged.select(
         *others,
@@ -120,7 +121,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", delimiter).text(path)
     pieces = raw.select(F.input_file_name().alias("source_file"), F.col("value"),
                         F.monotonically_increasing_id().alias("object_id"))
-    body = F.regexp_replace(F.col("value"), r"(?s)\s*</django-objects>\s*\z", "")
+    closing = "</django-objects>"
+    # Only the last piece of a file holds the closing root tag; the cheap test spares the regex elsewhere.
+    body = F.when(F.col("value").contains(closing),
+                  F.regexp_replace(F.col("value"), r"(?s)\s*</django-objects>\s*\z", "")).otherwise(F.col("value"))
     return (pieces.where(F.col("value").startswith('"') | F.col("value").startswith("'"))
             .select("object_id", F.regexp_extract("source_file", r"[^/]*\z", 0).alias("source_file"),
                     F.concat(F.lit(delimiter), body).alias("xml")))
