@@ -117,6 +117,26 @@ def visit_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timestamps(visits(spark, tables_dir, [*VERSION_KEY, "created", "date"]))
 
 
+# Visits entered more than this many days after they took place are reported as late entries.
+LATE_ENTRY_DAYS = 30
+
+
+def late_entries(df: DataFrame, min_days: int = LATE_ENTRY_DAYS) -> DataFrame:
+    """Visit versions created more than ``min_days`` calendar days after the visit date.
+
+    Such entries are typed in from paper or added long after the fact; their creation stamp is no good as the
+    target's creation time and they deserve a look before migration. Versions whose date or creation stamp does
+    not parse are left out.
+    """
+    days = F.datediff(F.to_date("created_ts"), F.to_date("date_ts"))
+    return (timestamps(df).select(*VERSION_KEY, "date_ts", "created_ts", days.alias("days_late"))
+            .where(F.col("days_late") > F.lit(min_days)))
+
+
+def visit_late_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_entries(visits(spark, tables_dir, [*VERSION_KEY, "created", "date"]))
+
+
 def period(df: DataFrame) -> DataFrame:
     start = combine_date_time("date", "timeFrom", "00:00:00")
     end = combine_date_time("date", "timeTo", None)
