@@ -19,6 +19,8 @@ def strip_ws(c: ColumnOrName) -> Column:
 
 def is_blank(c: ColumnOrName) -> Column:
     """NULL, empty, or white space only. Never NULL itself."""
+    if isinstance(c, str) and c.isidentifier():
+        return F.expr(rf"(`{c}` IS NULL OR CAST(`{c}` AS STRING) RLIKE r'\A\s*\z')")
     c = col(c)
     return c.isNull() | c.cast("string").rlike(r"\A\s*\z")
 

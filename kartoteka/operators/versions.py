@@ -28,5 +28,4 @@ def latest_per_key(df: DataFrame, key: str = "id", rank: Column | None = None) -
     """
     rank = rank if rank is not None else revision_rank("last_revision")
     cols = df.columns
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_w"))
-            .select(*[F.col(f"_w.{c}").alias(c) for c in cols]))
+    return df.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_w")).select("_w.*")

@@ -147,8 +147,8 @@ def finish(name: str, rows: DataFrame, key: str, rules: list[Rule], out: dict[st
     if missing:
         raise ValueError(f"{name}: no rule for columns {sorted(missing)}")
     routed = route(rows.select("*", *[_text(out[c]).alias(f"_t_{c}") for c in COLUMNS[name]]), rules)
-    routed = routed.select(F.col(key).cast("string").alias("row_key"),
-                           *[F.col(f"_t_{c}").alias(c) for c in COLUMNS[name]], "errors", "warnings", "accepted")
+    routed = routed.selectExpr(f"CAST(`{key}` AS string) AS row_key", *[f"`_t_{c}` AS `{c}`" for c in COLUMNS[name]],
+                               "errors", "warnings", "accepted")
     return TargetResult(name, routed)
 
 

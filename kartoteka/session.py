@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that zone-less wall-clock times never shift, AQE so that
-# joins and aggregations are re-planned from runtime sizes and skewed partitions are split.
+# joins and aggregations are re-planned from runtime sizes and skewed partitions are split, no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every Column call costs several extra driver-to-JVM calls each; the
+    # migration plans build thousands of expressions, so plan building would dominate small runs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
