@@ -8,6 +8,7 @@ so a lookup never multiplies driving rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,25 @@ def orphans(df: DataFrame, fk: str, dim: DataFrame, source: str, row_id: str = "
             .distinct())
 
 
+def link_orphans(links: list[tuple[str, DataFrame, str, str, DataFrame]], row_id: str = "id",
+                 dim_key: str = "id") -> DataFrame:
+    """Broken links of many (source name, source rows, foreign key, target name, target rows) at once.
+
+    All references are checked against all target keys in one anti-join on (target, key), so the whole
+    check costs one shuffle per side however many links there are. Output as :func:`orphans`.
+    """
+    refs = reduce(DataFrame.unionByName, [
+        rows.where(F.col(fk).isNotNull()).select(
+            F.lit(source).alias("source"), F.lit(fk).alias("column"), F.col(row_id).alias("row_id"),
+            F.col(fk).alias("key"), F.lit(target).alias("_target"))
+        for source, rows, fk, target, _ in links])
+    targets = {target: dim for _, _, _, target, dim in links}
+    keys = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(target).alias("_t"), F.col(dim_key).alias("_k")) for target, dim in targets.items()])
+    match = (F.col("_target") == F.col("_t")) & (F.col("key") == F.col("_k"))
+    return refs.join(keys, match, "left_anti").select("source", "column", "row_id", "key").distinct()
+
+
 def exists_flag(df: DataFrame, fk: str, other: DataFrame, other_key: str, name: str) -> DataFrame:
     """``name`` is True when some row of ``other`` has ``other_key = fk``; ``other_key`` may repeat."""
     keys = other.select(F.col(other_key).alias("_ek")).where(F.col("_ek").isNotNull()).distinct() \

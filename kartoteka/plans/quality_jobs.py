@@ -11,7 +11,7 @@ from ..functions.identifiers import licence_ok, pesel_birth_date, pesel_problem,
 from ..functions.text import not_blank, strip_ws
 from ..functions.timestamps import parse_date, parse_dmy_date
 from ..operators.codes import recode
-from ..operators.lookups import orphans
+from ..operators.lookups import link_orphans
 from ..sources.staged import read_table
 from .patient_jobs import SEX_CODES
 
@@ -36,10 +36,8 @@ LINKS = [
 
 def reference_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-NULL foreign key that points at no existing row."""
-    parts = [orphans(read_table(spark, tables_dir, src, ["id", fk]), fk,
-                     read_table(spark, tables_dir, dst, ["id"]), src)
-             for src, fk, dst in LINKS]
-    return reduce(DataFrame.unionByName, parts)
+    return link_orphans([(src, read_table(spark, tables_dir, src, ["id", fk]), fk, dst,
+                          read_table(spark, tables_dir, dst, ["id"])) for src, fk, dst in LINKS])
 
 
 def _failures(df: DataFrame, source: str, column: str, ok) -> DataFrame:
