@@ -160,12 +160,11 @@ BUILDERS = {
 
 def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> DataFrame:
     """Build the target once as a routed table, then write from it the target CSV (accepted rows), the
-    rejected rows and the issues; return the accepted rows."""
+    rejected rows and the issues; return the accepted rows, read from the routed table."""
     base = f"{folder}/{result.name}"
     write_table(result.routed, f"{base}/routed")
     written = result.over(spark.read.parquet(f"{base}/routed"))
-    write_table(written.accepted, f"{base}/accepted")
-    accepted = spark.read.parquet(f"{base}/accepted")
+    accepted = written.accepted
     write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}", single_file_max_rows=SINGLE_FILE_MAX_ROWS)
     write_table(written.rejected, f"{base}/rejected")
     write_table(written.issues, f"{base}/issues")
