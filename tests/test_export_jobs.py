@@ -223,3 +223,17 @@ def test_dangling_references_cases(spark):
     assert got == [("gabinet.patient", "7", "user", "auth.user", "3", False),
                    ("gabinet.profile", "5", "specialties", "gabinet.patient", "8", True),
                    ("gabinet.visit", "1", "doctor", "gabinet.person", "9", False)]
+
+
+@pytest.mark.parametrize("k", [1, 2, 5])
+def test_samples_of_values_sharing_a_long_prefix(spark, k):
+    # Made-up objects: several distinct notes share their first 100 characters, one note equals that prefix,
+    # one repeats, and short values sort after them.
+    prefix = "a" * 100
+    notes = [prefix + "x", prefix + "y", prefix, prefix + "x", "b", "c", prefix + "z" * 50]
+    rows = [(i, "s.xml", f'<object model="gabinet.visitnotes" pk="{i}"><field name="note" type="TextField">{n}'
+             f'</field><field name="tag" type="CharField">t{i % 2}</field></object>') for i, n in enumerate(notes)]
+    df = spark.createDataFrame(rows, "object_id bigint, source_file string, xml string")
+    got = spark_rows(pr.samples(pr.profile_cells(ex.parse_objects(df)), k=k))
+    expected = oracle.samples(oracle.records(rows), k=k)
+    assert got == expected, diff(got, expected)
