@@ -119,9 +119,12 @@ def export_to_json_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
-def staged_records(records: DataFrame) -> DataFrame:
-    """One row per (model, pk), the row with the highest object_id winning, with its field values as a map."""
-    latest = ex.latest_objects(records)
+def staged_records(records: DataFrame, models: list[str] | None = None) -> DataFrame:
+    """One row per (model, pk), the row with the highest object_id winning, with its field values as a map.
+
+    ``models`` keeps only those models, before the shuffle that picks the latest copies.
+    """
+    latest = ex.latest_objects(records, models)
     return latest.select("model", "pk", "object_id", ex.last_field_map(F.col("fields")).alias("values"))
 
 

@@ -106,32 +106,43 @@ def source_table(staged: DataFrame, table: str) -> DataFrame:
 
 
 class ExportSources(dict):
-    """Source tables of the staged export, each built when a target first asks for it."""
+    """Source tables of the staged export, each built when a target first asks for it.
 
-    def __init__(self, staged: DataFrame):
+    With ``tables`` only those tables are available; asking for another one is an error.
+    """
+
+    def __init__(self, staged: DataFrame, tables: list[str] | None = None):
         super().__init__()
         self._staged = staged
+        self._tables = list(SOURCE_MODELS) if tables is None else list(tables)
 
     def __contains__(self, name: object) -> bool:
-        return name in SOURCE_MODELS
+        return name in self._tables
 
     def build_all(self) -> None:
         """Build every source table now, before several threads share this mapping."""
-        for name in SOURCE_MODELS:
+        for name in self._tables:
             self[name]
 
     def __missing__(self, name: str) -> DataFrame:
-        if name not in SOURCE_MODELS:
+        if name not in self._tables:
             raise KeyError(name)
         table = source_table(self._staged, name)
         self[name] = table
         return table
 
 
-def stage_export(spark: SparkSession, objects: DataFrame, folder: str) -> DataFrame:
-    """Write the staged records of an export partitioned by model and return them read back."""
-    write_table(staged_records(ex.parse_objects(objects)), f"{folder}/staged", partition_by=["model"])
-    return spark.read.parquet(f"{folder}/staged")
+def stage_export(spark: SparkSession, objects: DataFrame, folder: str, tables: list[str] | None = None) -> DataFrame:
+    """Write the staged records of an export partitioned by model and return them read back.
+
+    ``tables`` names the source tables wanted; only their models are staged, so a job that builds one target
+    does not shuffle and write the rest of the export.
+    """
+    models = None if tables is None else [SOURCE_MODELS[t][0] for t in tables]
+    staged = staged_records(ex.parse_objects(objects), models)
+    write_table(staged, f"{folder}/staged", partition_by=["model"])
+    # The schema is given, so an export holding none of the models reads back as an empty table.
+    return spark.read.schema(staged.schema).parquet(f"{folder}/staged")
 
 
 def export_sources(staged: DataFrame) -> ExportSources:
@@ -142,6 +153,20 @@ def staged_sources(spark: SparkSession, tables_dir: str, names: list[str]) -> di
     return {name: read_table(spark, tables_dir, name) for name in names}
 
 
+# The source tables each target reads.
+TARGET_SOURCES = {
+    "visits": ["visit", "patient", "person", "recognition", "icd10", "medicalprocedure", "icd9"],
+    "visit_cards": ["visit", "person", "sickleave", "visitnotes", "recognition", "icd10", "medicalprocedure", "icd9",
+                    "recipe", "recipedrug", "ver"],
+    "patients": ["patient", "address", "custodian", "insurance"],
+    "staff": ["person", "profile", "specialty", "user"],
+    "permanent_drugs": ["patientpermanentdrug", "patient", "ver"],
+    "care_declarations": ["nfzdeclaration", "patient", "person", "office", "custodian"],
+    "units": ["office"],
+    "entitlement_documents": ["insurancedocuments", "insurance", "patient"],
+    "vaccinations": ["vaccination", "patient", "person"],
+}
+
 # Targets built and written at the same time by one migration run.
 TARGET_WORKERS = 4
 
@@ -174,8 +199,9 @@ def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> D
 def export_target_job(spark: SparkSession, tables_dir: str, target: str, run_ts: str | None = None) -> DataFrame:
     """Stage the export, build one target, write its CSV file and quarantine; return the accepted rows."""
     folder = run_folder(spark, f"export_to_{target}")
-    staged = stage_export(spark, ex.read_export_objects(spark, tables_dir), folder)
-    result = BUILDERS[target](export_sources(staged), run_timestamp(run_ts))
+    tables = TARGET_SOURCES[target]
+    staged = stage_export(spark, ex.read_export_objects(spark, tables_dir), folder, tables)
+    result = BUILDERS[target](ExportSources(staged, tables), run_timestamp(run_ts))
     return write_target(spark, result, folder)
 
 

@@ -237,3 +237,22 @@ def test_samples_of_values_sharing_a_long_prefix(spark, k):
     got = spark_rows(pr.samples(pr.profile_cells(ex.parse_objects(df)), k=k))
     expected = oracle.samples(oracle.records(rows), k=k)
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("target", sorted(migration.TARGET_SOURCES))
+def test_targets_read_only_their_declared_sources(spark, target):
+    staged = spark.createDataFrame([], "model string, pk string, object_id bigint, values map<string,string>")
+    sources = migration.ExportSources(staged, migration.TARGET_SOURCES[target])
+    result = migration.BUILDERS[target](sources, "2025-01-01 00:00:00")
+    assert result.accepted.columns
+
+
+def test_target_job_on_an_export_without_its_models(spark, tmp_path):
+    # Made-up export holding only a patient, so the units target has no office to stage.
+    rows = [(1, "a.xml", '<object model="gabinet.patient" pk="1"><field name="name" type="CharField">A</field>'
+                         '</object>')]
+    objects = spark.createDataFrame(rows, "object_id bigint, source_file string, xml string")
+    staged = migration.stage_export(spark, objects, str(tmp_path), ["office"])
+    assert staged.count() == 0
+    result = migration.BUILDERS["units"](migration.ExportSources(staged, ["office"]), "2025-01-01 00:00:00")
+    assert result.accepted.count() == 0
