@@ -89,7 +89,8 @@ def filter_models(records: DataFrame, models: tuple[str, ...] | list[str] = DEFA
 
 def export_filter_models_job(spark: SparkSession, tables_dir: str,
                              models: tuple[str, ...] | list[str] = DEFAULT_MODELS) -> DataFrame:
-    return filter_models(ex.read_records(spark, tables_dir), models)
+    objects = ex.read_export_objects(spark, tables_dir).where(ex.may_hold_models(models))
+    return filter_models(ex.parse_objects(objects), models)
 
 
 def json_lines(records: DataFrame) -> DataFrame:

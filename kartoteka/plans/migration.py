@@ -139,6 +139,8 @@ def stage_export(spark: SparkSession, objects: DataFrame, folder: str, tables: l
     does not shuffle and write the rest of the export.
     """
     models = None if tables is None else [SOURCE_MODELS[t][0] for t in tables]
+    if models is not None:
+        objects = objects.where(ex.may_hold_models(models))
     staged = staged_records(ex.parse_objects(objects), models)
     write_table(staged, f"{folder}/staged", partition_by=["model"])
     # The schema is given, so an export holding none of the models reads back as an empty table.
@@ -360,8 +362,8 @@ def prescription_summary(staged: DataFrame) -> DataFrame:
 
 
 def prescription_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = ex.read_records(spark, tables_dir)
     wanted = ["gabinet.recipe", "gabinet.recipedrug", "gabinet.ver"]
+    records = ex.parse_objects(ex.read_export_objects(spark, tables_dir).where(ex.may_hold_models(wanted)))
     latest = ex.latest_objects(records, wanted)
     staged = latest.select("model", "pk", ex.last_field_map(F.col("fields")).alias("values"))
     return prescription_summary(staged)

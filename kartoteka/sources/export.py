@@ -95,6 +95,20 @@ def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
     )
 
 
+def may_hold_models(models: list[str] | tuple[str, ...], xml_col: str = "xml") -> Column:
+    """A cheap text test that is true for every export row whose object belongs to one of ``models``.
+
+    The model name must appear in the text, unless the text holds an entity reference, which could spell the
+    name differently. Filtering raw rows by it before parsing skips the parse of most other models' rows
+    without ever losing a wanted one; the exact model test still follows the parse.
+    """
+    text = F.col(xml_col)
+    test = text.contains("&")
+    for model in models:
+        test = test | text.contains(model)
+    return test
+
+
 def read_export_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export staged as a table of (object_id, source_file, xml)."""
     return spark.read.parquet(f"{tables_dir}/export_objects.parquet")

@@ -256,3 +256,18 @@ def test_target_job_on_an_export_without_its_models(spark, tmp_path):
     assert staged.count() == 0
     result = migration.BUILDERS["units"](migration.ExportSources(staged, ["office"]), "2025-01-01 00:00:00")
     assert result.accepted.count() == 0
+
+
+@pytest.mark.parametrize("models", [["gabinet.visit", "gabinet.patient"], ["gabinet.office"], ["auth.user"],
+                                    ["gabinet.recipe", "gabinet.recipedrug", "gabinet.ver"]])
+def test_text_prefilter_keeps_every_wanted_object(spark, real, models):
+    # Made-up row whose model name is written with a character reference, which only the parse resolves.
+    extra = spark.createDataFrame(
+        [(10**9, "x.xml", f'<object model="{models[0].replace(".", "&#46;")}" pk="1"><field name="a" '
+                          f'type="CharField">b</field></object>')],
+        "object_id bigint, source_file string, xml string")
+    objects = real.unionByName(extra)
+    direct = spark_rows(ej.filter_models(ex.parse_objects(objects), models))
+    prefiltered = spark_rows(ej.filter_models(ex.parse_objects(objects.where(ex.may_hold_models(models))), models))
+    assert prefiltered == direct
+    assert any(r[0] == 10**9 for r in direct)
