@@ -271,3 +271,12 @@ def test_text_prefilter_keeps_every_wanted_object(spark, real, models):
     prefiltered = spark_rows(ej.filter_models(ex.parse_objects(objects.where(ex.may_hold_models(models))), models))
     assert prefiltered == direct
     assert any(r[0] == 10**9 for r in direct)
+
+
+@pytest.mark.parametrize("target", ["units", "vaccinations", "entitlement_documents"])
+def test_staging_only_a_targets_models_gives_the_same_sources(spark, real, tmp_path, target):
+    tables = migration.TARGET_SOURCES[target]
+    whole = migration.ExportSources(migration.stage_export(spark, real, str(tmp_path / "all")))
+    only = migration.ExportSources(migration.stage_export(spark, real, str(tmp_path / "some"), tables), tables)
+    for name in tables:
+        assert spark_rows(only[name]) == spark_rows(whole[name]), name
