@@ -63,11 +63,15 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, per_language: int = 2000, sample_chars: int = 4096, size: int = 400) -> LanguageModel:
     """Learn a profile for each value of ``lang`` from a passage each of at most ``per_language`` documents.
 
-    Held-out documents and those without text or language are left out.
+    Held-out documents and those without text or language are left out. The documents are those with the lowest
+    random keys. Each language's count tells which keys can be among them, so only about twice the sample is sorted.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-              .select("lang", "doc_id", passage(F.col("text"), sample_chars).alias("passage"))
+    key = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    likely = known.join(counts, "lang").where(key * F.col("n") < 2 * per_language * (1 << 30))
+    order = Window.partitionBy("lang").orderBy(key, "doc_id")
+    sample = (likely.select("lang", "doc_id", passage(F.col("text"), sample_chars).alias("passage"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .groupBy("lang").agg(F.concat_ws("\n", F.sort_array(F.collect_list("passage"))).alias("text")))
     schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("grams", T.ArrayType(T.LongType()))])
