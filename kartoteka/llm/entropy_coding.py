@@ -13,11 +13,11 @@ from functools import cached_property
 import numpy as np
 
 SLOT_BITS = 20
-LANES = 256
+LANES = 4096
 LOW = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
 #: A block keeps its coders' states after every so many steps, from which decoding can start.
-CHECKPOINT_STEPS = 1024
+CHECKPOINT_STEPS = 128
 
 
 @dataclass(frozen=True)
