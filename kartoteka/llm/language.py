@@ -68,8 +68,10 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, sample_chars: int =
     """
     key = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
-    likely = known.join(counts, "lang").where(key * F.col("n") < 2 * per_language * (1 << 30))
+    shares = [F.lit(x) for r in known.groupBy("lang").count().collect() for x in (r["lang"], min(1.0, 2 * per_language / r["count"]))]
+    if not shares:
+        return LanguageModel((), np.zeros(1, np.uint64), np.zeros((1, 0)), size)
+    likely = known.where(key < F.element_at(F.create_map(*shares), F.col("lang")) * (1 << 30))
     order = Window.partitionBy("lang").orderBy(key, "doc_id")
     sample = (likely.select("lang", "doc_id", passage(F.col("text"), sample_chars).alias("passage"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
