@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: A single space between two characters that aren't white space. A byte-level tokenizer always begins a piece there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Words whose ids are kept before the memory starts afresh.
-MEMORY = 400_000
+MEMORY = 900_000
+#: The characters that stand for the 256 bytes in a byte-level vocabulary: printable ones for themselves, the others in
+#: order from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {b: b for b in PRINTABLE} | {b: 256 + k for k, b in enumerate(sorted({*range(256)}.difference(PRINTABLE)))}
 
 
 class TextEncoder:
@@ -36,7 +40,25 @@ class TextEncoder:
 
     def learn(self, words: list[str], prefix: str, into: dict) -> None:
         encoded = self.tokenizer.encode_batch_fast([prefix + w for w in words], add_special_tokens=False)
-        into.update(zip(words, (np.array(e.ids, np.uint32).tobytes() for e in encoded), strict=True))
+        into.update(zip(words, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+
+    def learn_spaced(self, words: set[str]) -> None:
+        """Learn words that follow a space. Letters and what follows them are pieces of their own, so a word of letters
+        goes straight to the merges, and points and commas after it are added."""
+        rest, tokenize = [], self.tokenizer.model.tokenize
+        for word in words:
+            letters = word.rstrip(".,")
+            if not letters.isalpha():
+                rest.append(word)
+                continue
+            tail = word[len(letters):]
+            if tail not in self.first:
+                self.learn([tail], "", self.first)
+            if letters not in self.ids:
+                pieces = tokenize(f" {letters}".encode().decode("latin-1").translate(BYTES))
+                self.ids[letters] = array("I", [t.id for t in pieces]).tobytes()
+            self.ids[word] = self.ids[letters] + self.first[tail]
+        self.learn(rest, " ", self.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit little-endian integers."""
@@ -44,12 +66,12 @@ class TextEncoder:
             self.ids, self.first = {}, {}
         if not self.by_word or any(token in text for token in self.added for text in texts):
             encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
+            return [array("I", e.ids).tobytes() for e in encoded]
         split = [text.split(" ") for text in texts]
         new = set().union(*split).difference(self.ids)
         odd = {w for w in new if not w or w[0].isspace()}
         self.ids.update(dict.fromkeys(odd))
-        self.learn([*(new - odd)], " ", self.ids)
+        self.learn_spaced(new - odd)
         self.learn([*{words[0] for words in split}.difference(self.first)], "", self.first)
         return [self.joined(words) or self.joined(self.relearnt(text)) or b"" for text, words in zip(texts, split, strict=True)]
 
@@ -63,7 +85,7 @@ class TextEncoder:
     def relearnt(self, text: str) -> list[str]:
         """A text's words with longer runs of white space left in them."""
         words = SINGLE_SPACE.split(text)
-        self.learn([*set(words[1:]).difference(self.ids)], " ", self.ids)
+        self.learn_spaced(set(words[1:]).difference(self.ids))
         self.learn([*set(words[:1]).difference(self.first)], "", self.first)
         return words
 
