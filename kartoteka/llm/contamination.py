@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from kartoteka.llm.tables import map_batches
 from kartoteka.llm.textscan import LOWER, SpanHash, grouped_texts, shingle_hashes, word_spans
@@ -188,7 +189,8 @@ def searcher(index: ItemIndex, schema: T.StructType):
                     rows.append(texts.first + row)
                     found.append((index.ids[item], similarity, int(starts[words[row] + a] - texts.offsets[row]), int(ends[last] - texts.offsets[row])))
         columns = list(zip(*found, strict=True)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *(pa.array(list(c), t) for c, t in zip(columns, (None if found else pa.int64(), pa.float64(), pa.int64(), pa.int64()), strict=True))], names=schema.names)
+        types = [to_arrow_type(f.dataType) for f in schema.fields[1:]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *map(pa.array, map(list, columns), types)], names=schema.names)
 
     return scan
 

@@ -104,6 +104,20 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(docs.select("doc_id", "text", held_out().alias("held_out")), scan, schema)
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
+    """The rows whose text is in one of the model's languages, with a score of ``least`` or more.
+
+    Texts in known languages score above 0.4. Other scripts, codes and texts without letters score near 0.
+    """
+    text = docs.columns.index("text")
+
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = (model.predict(t.as_py() or "") for t in batch.column(text))
+        yield batch.filter(pa.array([lang != UNDETERMINED and score >= least for lang, score in found], pa.bool_()))
+
+    return map_batches(docs, scan, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predict the language of every document after learning from the collection's own language tags."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -31,7 +31,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2, slice_rows: int = 20_000,
                 keep: Sequence[str] = ()) -> DataFrame:
-    """How many words of each document the mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
+    """How many words of each document the mix takes: ``doc_id``, ``source``, ``size``, ``source_size``,
+    ``target`` and ``taken``, with the whole ``passes`` and the words of the ``last_pass`` that make it up.
 
     ``size`` counts the words of the whole text (0 for NULL). Each source's documents stand in a random order that depends
     only on the document. The mix takes as many whole passes over them as the target holds, then the words up to the
@@ -57,7 +58,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rest = F.col("budget") - F.col("passes") * F.col("source_size") - F.col("before_slice") - F.col("before")
     last = F.greatest(F.lit(0), F.least("size", rest)).cast("long")
     return (placed.withColumn("budget", budget).withColumn("passes", passes).withColumn("last", last)
-            .select("doc_id", *(f"d.{c}" for c in keep), "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), "passes", F.col("last").alias("last_pass")))
+            .select("doc_id", "d.source", *(f"d.{c}" for c in keep), "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), "passes", F.col("last").alias("last_pass")))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -65,6 +66,18 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), F.lit(1), n.cast("int")), " ")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, the one at a source's cut shortened to its first words."""
+    others = [c for c in docs.columns if c not in ("doc_id", "source")]
+    taken = mix_sources(docs, keep=others).where("taken > 0")
+    turn = F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes") + (F.col("last_pass") > 0).cast("long")))
+    cut = (F.col("turn") > F.col("passes")) & (F.col("last_pass") < F.col("size"))
+    out = taken.withColumn("turn", turn).withColumn("text", F.when(cut, first_words(F.col("text"), F.col("last_pass"))).otherwise(F.col("text")))
+    if "n_chars" in others:
+        out = out.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)
+
+
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Decide how many words of each document a weighted mix of all sources takes."""
-    return mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).drop("passes", "last_pass")
+    return mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).drop("source", "passes", "last_pass")
