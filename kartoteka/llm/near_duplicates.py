@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Similar sets must share one more of their first shingles for every so many that they have.
 SIZE_STEP = 20
+#: Up to so many candidate rows are sent to every task that reads texts. More are joined by a shuffle of the texts.
+BROADCAST_ROWS = 1_000_000
 #: A task compares this many sets at once. More candidates that meet are compared in blocks.
 BLOCK_SETS = 4000
 
@@ -81,7 +83,9 @@ def meeting_places(docs: DataFrame, passes: int = 2) -> DataFrame:
 
     A token is shared if two groups have it. A group with too few shared tokens has no similar one and is dropped, which may leave
     others with too few; the second pass sees to most of those. The least group with a token names the place where all groups
-    with that token meet, so near copies meet once and not for every token.
+    with that token meet, so near copies meet once and not for every token. As similar groups share several tokens, each can
+    do without some of its own and they still meet: it stays away from the places that it has fewest tokens for, as long as
+    these are less than half of what it must share. Tokens that are shared by chance rarely bring groups together then.
     """
     tokens, least = prefixes(docs, True), F.floor(F.ceil(F.col("n") * PERCENT / 100) / SIZE_STEP) + 1
     for _ in range(passes):
@@ -89,7 +93,11 @@ def meeting_places(docs: DataFrame, passes: int = 2) -> DataFrame:
         common = staged(tokens.select("token", "prefix_group", "n").join(shared, "token").distinct(), "shared-shingles")
         enough = common.groupBy("prefix_group", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("prefix_group")
         tokens = common.join(enough, "prefix_group", "left_semi")
-    return tokens.groupBy("token").agg(F.min("prefix_group").alias("place"), F.max("prefix_group").alias("last")).where("place < last").select("token", "place").join(tokens.select("token", "prefix_group"), "token").select("prefix_group", "place").distinct()
+    shared = tokens.groupBy("token").agg(F.min("prefix_group").alias("place"), F.max("prefix_group").alias("last")).where("place < last").select("token", "place")
+    counts = tokens.select("token", "prefix_group", "n").join(shared, "token").groupBy("prefix_group", "n", "place").agg(F.count("*").alias("shared"))
+    spare = F.sum("shared").over(Window.partitionBy("prefix_group").orderBy("shared", "place"))
+    kept = counts.withColumn("spare", spare).where(2 * F.col("spare") > least - 1).select("prefix_group", "place")
+    return staged(kept, "near-duplicates")
 
 
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -150,6 +158,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
     dealt = places.join(blocks, "place", "left").fillna(1, ["blocks"]).withColumn("own", own).withColumn("other", other)
     met = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("place", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))).alias("places"))
+    if places.count() <= BROADCAST_ROWS:
+        met = F.broadcast(met)
     edge = T.StructType([T.StructField(c, docs.schema["doc_id"].dataType) for c in ("a", "b")])
     found = with_sets(docs.select("doc_id", "text").join(met, "doc_id"))
     links = found.select("doc_id", "shingles", F.explode("places").alias("p")).groupBy("p.place", "p.i", "p.j").applyInArrow(link_members(edge), edge)
