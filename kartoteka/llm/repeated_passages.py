@@ -16,8 +16,7 @@ The parse then carries the result from the dictionary to every place in the coll
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,9 @@ ROLL = 12
 #: Bytes from a trigger that all its windows hold.
 ANCHOR = WINDOW - REACH + 1
 
+#: Texts are parsed in groups of about this many bytes, as every byte needs some dozens in memory.
+GROUP_BYTES = 1 << 19
+
 
 def least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
     """For each place with ``reach`` places from it on, the place of the least hash among these, the last one if equal.
@@ -59,7 +61,7 @@ def least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
 
 def phrases(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and, for each of a text's phrases, the first and last window's start, anchor and phrase fingerprints."""
-    for texts in grouped_texts(column):
+    for texts in grouped_texts(column, GROUP_BYTES):
         spans = SpanHash(texts.data)
         starts = np.arange(max(0, len(texts.data) - ROLL + 1))
         rolling = spans(starts, starts + ROLL)
@@ -85,12 +87,19 @@ def parse(docs: DataFrame) -> DataFrame:
     return map_batches(docs, joined_batches(scan), schema)
 
 
-def joined_batches(scan):
-    """Join the small batches that ``scan`` makes of one batch."""
+def joined_batches(scan: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], rows: int = 1 << 17) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Join the small batches that ``scan`` makes to ones of about ``rows`` rows, so that few are held at a time."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if found := list(scan(batch)):
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches(max_chunksize=1 << 20)
+        found, size = [], 0
+        for part in scan(batch):
+            found.append(part)
+            size += len(part)
+            if size >= rows:
+                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+                found, size = [], 0
+        if found:
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     return run
 
@@ -100,7 +109,7 @@ def phrase_windows(wanted: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("phrase", T.LongType()), T.StructField("place", T.LongType()), T.StructField("window", T.LongType())])
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for texts in grouped_texts(batch["text"]):
+        for texts in grouped_texts(batch["text"], GROUP_BYTES):
             spans = SpanHash(texts.data)
             for row in range(texts.last - texts.first):
                 own = batch["wanted"][texts.first + row].values.flatten()
