@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: A single space between two characters that aren't white space. A byte-level tokenizer always begins a piece there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Words whose ids are kept before the memory starts afresh.
-MEMORY = 900_000
+MEMORY = 500_000
 #: The characters that stand for the 256 bytes in a byte-level vocabulary: printable ones for themselves, the others in
 #: order from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
