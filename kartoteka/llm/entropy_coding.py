@@ -98,6 +98,8 @@ def decode(block: Block, table: FrequencyTable, checkpoint: int = 0) -> np.ndarr
         ids[begin: begin + LANES] = found
         own[:] = table.slots[found] * (own >> np.uint64(SLOT_BITS)) + slot - table.starts[found]
         low = np.flatnonzero(own < LOW)
+        if at + len(low) > len(block.words):
+            raise ValueError("a token block is damaged: its words run out before its checksum")
         own[low] = (own[low] << WORD_BITS) | block.words[at: at + len(low)]
         at += len(low)
     if not checkpoint and zlib.crc32(ids.astype("<u4").tobytes()) != block.checksum:

@@ -68,14 +68,15 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as the mix takes it, the one at a source's cut shortened to its first words."""
-    others = [c for c in docs.columns if c not in ("doc_id", "source")]
-    taken = mix_sources(docs, keep=others).where("taken > 0")
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    taken = mix_sources(rows, keep=["row"]).where("taken > 0")
     turn = F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes") + (F.col("last_pass") > 0).cast("long")))
     cut = (F.col("turn") > F.col("passes")) & (F.col("last_pass") < F.col("size"))
-    out = taken.withColumn("turn", turn).withColumn("text", F.when(cut, first_words(F.col("text"), F.col("last_pass"))).otherwise(F.col("text")))
-    if "n_chars" in others:
-        out = out.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    own = {c: F.col("row")[c] for c in docs.columns}
+    changed = {"text": first_words(own["text"], F.col("last_pass"))}
+    if "n_chars" in own:
+        changed["n_chars"] = F.char_length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+    return taken.withColumn("turn", turn).select(*(F.when(cut, changed[c]).otherwise(x).alias(c) if c in changed else x.alias(c) for c, x in own.items()))
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
