@@ -129,11 +129,16 @@ def staged_records(records: DataFrame, models: list[str] | None = None) -> DataF
     return latest.select("model", "pk", "object_id", ex.last_field_map(F.col("fields")).alias("values"))
 
 
+def column_name(field: str) -> str:
+    """The column of a field in its model's table. Fields named like the table's own key columns get a prefix."""
+    return f"field_{field}" if field.lower() in ("pk", "object_id") else field
+
+
 def write_model_tables(spark: SparkSession, staged: DataFrame, path: str) -> dict[str, str]:
     """Write the staged records partitioned by model, then one wide table per model.
 
     A model's table has ``pk``, ``object_id`` and one string column per field name seen in that model, NULL
-    where an object lacks the field. Each per-model write reads only its own partition.
+    where an object lacks the field (``field_pk`` and ``field_object_id`` for fields of these names). Each per-model write reads only its own partition.
     """
     records_path = write_table(staged, f"{path}/records", partition_by=["model"])
     staged_back = spark.read.parquet(records_path)
@@ -142,8 +147,7 @@ def write_model_tables(spark: SparkSession, staged: DataFrame, path: str) -> dic
 
     def write_model(row) -> tuple[str, str]:
         model_rows = staged_back.where(F.col("model") == row["model"])
-        cols = [F.col("pk"), F.col("object_id")] + [F.col("values")[n].alias(n) for n in row["names"]
-                                                     if n not in ("pk", "object_id")]
+        cols = [F.col("pk"), F.col("object_id")] + [F.col("values")[n].alias(column_name(n)) for n in row["names"]]
         return row["model"], write_table(model_rows.select(*cols), f"{path}/tables/{row['model']}")
 
     # One small job per model, bounded by the number of models; they are submitted together so that the

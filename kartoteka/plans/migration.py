@@ -16,7 +16,7 @@ from ..functions.dosage import dosage_quantity, dosage_unit_code
 from ..functions.text import not_blank
 from ..session import run_folder
 from ..sources import export as ex
-from ..sources.sinks import SINGLE_FILE_MAX_ROWS, read_jdbc, write_jdbc, write_table, write_target_csv
+from ..sources.sinks import read_jdbc, write_jdbc, write_table, write_target_csv
 from ..sources.staged import read_table
 from . import targets as tg
 from .export_jobs import staged_records
@@ -192,7 +192,7 @@ def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> D
     write_table(result.routed, f"{base}/routed")
     written = result.over(spark.read.parquet(f"{base}/routed"))
     accepted = written.accepted
-    write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}", single_file_max_rows=SINGLE_FILE_MAX_ROWS)
+    write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}")
     write_table(written.rejected, f"{base}/rejected")
     write_table(written.issues, f"{base}/issues")
     return accepted
@@ -332,10 +332,11 @@ def load_units_jdbc(spark: SparkSession, tables_dir: str, url: str, table: str,
 # ---- prescriptions from the export -------------------------------------------------------------------------
 
 
-def prescription_summary(staged: DataFrame) -> DataFrame:
+def prescription_summary(staged: DataFrame, name_fields: tuple[str, ...] = ("name_text",)) -> DataFrame:
     """Drug names prescribed at each visit, keys matched as exact text, in recipe-line key order.
 
-    The drug name is ``name_text``, or ``name`` for dictionaries that carry only that field.
+    A drug's name is the first non-blank one of ``name_fields``; drugs without a name are left out. Dictionaries that carry
+    their names in another field need that field named.
     """
     def model(m: str) -> DataFrame:
         return staged.where(F.col("model") == m)
@@ -345,8 +346,7 @@ def prescription_summary(staged: DataFrame) -> DataFrame:
 
     recipes = model("gabinet.recipe").select(F.col("pk").alias("_recipe"), value("visit").alias("visit")) \
         .where(F.col("visit").isNotNull())
-    names = F.coalesce(F.when(not_blank(value("name_text")), value("name_text")),
-                       F.when(not_blank(value("name")), value("name")))
+    names = F.coalesce(*[F.when(not_blank(value(name)), value(name)) for name in name_fields])
     drugs = model("gabinet.ver").select(F.col("pk").alias("_drug"), names.alias("drug_name")) \
         .where(F.col("drug_name").isNotNull())
     lines = (model("gabinet.recipedrug")

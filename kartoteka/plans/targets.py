@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dosage import dosage_quantity, dosage_unit_code, plain_decimal_text
+from ..functions.dosage import dosage_number_text, dosage_unit_code, plain_decimal_text
 from ..functions.identifiers import email_ok, licence_ok, pesel_valid, phone_ok, postcode_ok
 from ..functions.text import blank_to_null, first_available, is_blank, merge_text, not_blank, strip_ws, truncate
 from ..functions.timestamps import combine_date_time, parse_date, parse_dmy_date, render_timestamp_text
@@ -273,7 +273,7 @@ def build_visit_cards(src: dict[str, DataFrame], run_ts: str, split_diagnoses: b
         "NiezdolnoscDo": render_timestamp_text(F.col("_sl.date_to")),
         "RozpoznaniaICD10": null() if split_diagnoses else F.col("icd10_codes"),
         "RozpoznanieGlowneICD10": F.get(codes, 0) if split_diagnoses else null(),
-        "RozpoznanieWspolistniejaceICD10": (F.when(F.size(codes) > 1, F.array_join(F.slice(codes, 2, 1 << 20), ","))
+        "RozpoznanieWspolistniejaceICD10": (F.when(F.size(codes) > 1, F.array_join(F.slice(codes, 2, F.size(codes)), ","))
                                             if split_diagnoses else null()),
         "RozpoznanieOpisowe": F.col("recognition_description"), "ProceduryICD9": F.col("icd9_codes"),
     }
@@ -411,7 +411,7 @@ def build_permanent_drugs(src: dict[str, DataFrame], run_ts: str) -> TargetResul
         "InstalacjaId": null(), "PacjentId": null(), "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
         "PracownikId": null(), "PracownikIdImport": null(), "KodKreskowy": barcode, "DataZalecenia": F.lit(run_ts),
         "DataZakonczenia": null(), "Dawkowanie": F.col("recommendation"),
-        "Ilosc": plain_decimal_text(dosage_quantity("dosation")), "RodzajIlosci": dosage_unit_code("dosation"),
+        "Ilosc": plain_decimal_text(dosage_number_text("dosation")), "RodzajIlosci": dosage_unit_code("dosation"),
         "KodOdplatnosci": F.col("payment"),
     }
     rules = [

@@ -18,12 +18,12 @@ from ..functions.text import is_blank, not_blank, strip_ws
 from ..functions.timestamps import (combine_date_time, parse_date, parse_timestamp_text, render_timestamp_text,
                                     timestamp_failed)
 from ..operators.codes import contains_flag, recode, unmapped_values, value_census
-from ..operators.lists import code_list, head_tail, ordered_list
+from ..operators.lists import head_tail, ordered_list
 from ..operators.lookups import lookup
 from ..operators.validation import ERROR, WARNING, Rule, route, rule_counts
 from ..operators.versions import VERSION_KEY, distinct_versions, latest_per_key
 from ..session import run_folder
-from ..sources.sinks import SINGLE_FILE_MAX_ROWS, write_table, write_text
+from ..sources.sinks import write_table, write_text
 from ..sources.staged import read_table
 
 # Visit states and their target status codes; 'Archiwalna' (archived) counts as done.
@@ -280,22 +280,21 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 
 def visit_csv_export_job(spark: SparkSession, tables_dir: str,
-                         single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> DataFrame:
+                         single_file: bool = False) -> DataFrame:
     """Render visit rows as CSV records and write them as CSV files with a header line.
 
-    The records are written as a table first. The CSV file is then written from it, as one file when the table
-    is small and otherwise as parallel part files, each a CSV file with its own header line.
+    The records are written as a table first. The CSV file is then written from it as parallel
+    part files, each a CSV file with its own header line, or as one file if ``single_file`` asks for it.
     """
     lines = csv_lines(visits(spark, tables_dir, CSV_COLUMNS))
     folder = run_folder(spark, "visit_csv")
     write_table(lines, f"{folder}/lines")
     back = spark.read.parquet(f"{folder}/lines")
     header = ";".join(CSV_COLUMNS)
-    n = back.count()
-    if n == 0:
+    if back.isEmpty():
         out = spark.range(1).select(F.lit(header).alias("line"))
     else:
-        parts = back.coalesce(1) if n <= single_file_max_rows else back
+        parts = back.coalesce(1) if single_file else back
         # Row numbers restart at partition_index << 33 in every partition, so this marks each part's first row
         # without a shuffle; that row carries the header line in front of it.
         first = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 33)) == 0
@@ -326,11 +325,3 @@ def unmapped_code_values(visit: DataFrame, patient: DataFrame) -> DataFrame:
 def unmapped_code_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmapped_code_values(visits(spark, tables_dir, ["id", "state", "reception_mode_choice"]),
                                 read_table(spark, tables_dir, "patient", ["id", "sex"]))
-
-
-def code_list_per_visit(child: DataFrame, dictionary: DataFrame, fk: str) -> DataFrame:
-    """Comma-joined dictionary codes of a visit's child rows in child-id order (procedures, diagnoses)."""
-    links = child.dropDuplicates(["id"]).where(F.col("visit").isNotNull())
-    codes = dictionary.select("id", strip_ws("code").alias("code")).where(F.col("code") != "")
-    joined = lookup(links, codes, fk, {"code": "code"}).where(F.col("code").isNotNull())
-    return code_list(joined, "visit", ["id"], "code", "codes")

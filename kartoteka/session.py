@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,26 +39,12 @@ def build_session(master: str | None = None, app: str = "kartoteka", shuffle_par
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables a job writes: the cluster's ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a fresh local folder is created and
-    registered as the checkpoint folder. On a cluster the setting is required, because a machine-local
-    folder is not visible to other executors.
+    When the setting is absent, a folder of its own below the session's warehouse, which all executors share too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="kartoteka-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/kartoteka-work").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the work root for one run of one job."""
-    root = work_root(spark)
-    path = f"{root}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"

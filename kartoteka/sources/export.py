@@ -129,7 +129,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Files are read as text with ``<object model=`` as the record delimiter, so a multi-gigabyte file is cut
     into many tasks; nested many-to-many ``<object pk=..>`` elements carry no ``model`` attribute and are not
     cut. The file preamble is dropped and the closing root tag removed. ``object_id`` increases with the
-    position in the file. This needs uncompressed UTF-8 with ``model`` as the first attribute of an object.
+    position in the file. This needs uncompressed UTF-8 with ``model`` as the first attribute of an
+    object; a file with another order fails with an error that says so.
     """
     delimiter = "<object model="
     raw = spark.read.option("lineSep", delimiter).text(path)
@@ -139,7 +140,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     # Only the last piece of a file holds the closing root tag; the cheap test spares the regex elsewhere.
     body = F.when(F.col("value").contains(closing),
                   F.regexp_replace(F.col("value"), r"(?s)\s*</django-objects>\s*\z", "")).otherwise(F.col("value"))
-    return (pieces.where(F.col("value").startswith('"') | F.col("value").startswith("'"))
+    # An object that names its model later would stay hidden inside the piece before it.
+    hidden = F.col("value").contains("<object") & F.col("value").rlike(r"<object\s[^<>]*\bmodel\s*=")
+    message = F.lit("an object of the export doesn't have model as its first attribute")
+    begins = F.col("value").startswith('"') | F.col("value").startswith("'")
+    return (pieces.where(F.when(hidden, F.raise_error(message).cast("boolean")).otherwise(begins))
             .select("object_id", F.regexp_extract("source_file", r"[^/]*\z", 0).alias("source_file"),
                     F.concat(F.lit(delimiter), body).alias("xml")))
 

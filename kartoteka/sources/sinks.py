@@ -42,21 +42,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-# Targets up to this many rows are gathered into a single CSV file; larger ones are written in parallel.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-
-
-def write_target_csv(df: DataFrame, path: str, single_file: bool = False,
-                     single_file_max_rows: int | None = None) -> str:
+def write_target_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a target table as ';'-separated UTF-8 CSV with a header line.
 
-    Spark writes a folder of part files, each a complete CSV file with its own header line. ``single_file``
-    gathers the rows into one part. With ``single_file_max_rows`` that happens only when the table has at most
-    that many rows, so a large target is never funnelled through one task; pass a table read back from storage,
-    whose count is cheap.
+    Spark writes a folder of part files in parallel, each a complete CSV file with its own header line. Only where
+    the caller asks for it with ``single_file`` are the rows gathered into one part.
     """
-    if single_file_max_rows is not None:
-        single_file = df.count() <= single_file_max_rows
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**TARGET_CSV_OPTIONS).csv(path)
     return path

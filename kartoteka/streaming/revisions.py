@@ -2,7 +2,7 @@
 
 The table is stored in hash buckets of the visit id. Each micro-batch reads only the buckets its rows fall
 into, merges them with the batch (the latest revision wins, whatever the arrival order) and writes those
-buckets anew; untouched buckets are carried over by reference. A small manifest, committed per batch id,
+buckets anew; untouched buckets are carried over by reference. A small manifest, committed per stream and batch,
 lists the current folder of every bucket. A batch replayed after a failure finds its manifest already
 committed and does nothing, so progress survives restarts without losing or repeating rows.
 """
@@ -29,31 +29,37 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def _manifest(spark: SparkSession, table: str) -> tuple[int | None, dict[int, str]]:
-    """The latest committed batch id and its bucket folders."""
+def _manifest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
+    """The number of the latest commit, from 1 on, and its bucket folders."""
     try:
         commits = spark.read.parquet(f"{table}/_commits")
     except AnalysisException:
-        return None, {}
-    latest = commits.agg(F.max("batch")).first()[0]
+        return 0, {}
+    latest = commits.agg(F.max("version")).first()[0]
     if latest is None:
-        return None, {}
-    rows = commits.where(F.col("batch") == latest).select("bucket", "path").collect()
+        return 0, {}
+    rows = commits.where(F.col("version") == latest).select("bucket", "path").collect()
     return latest, {r["bucket"]: r["path"] for r in rows}
 
 
-def _committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+def _committed(spark: SparkSession, table: str, stream: str, batch_id: int) -> bool:
+    ours = (F.col("stream") == stream) & (F.col("batch") == batch_id)
     try:
-        return spark.read.parquet(f"{table}/_commits").where(F.col("batch") == batch_id).limit(1).count() > 0
+        return spark.read.parquet(f"{table}/_commits").where(ours).limit(1).count() > 0
     except AnalysisException:
         return False
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int = 64) -> None:
-    """Merge one batch of visit rows into the current table at ``table``."""
-    if _committed(spark, table, batch_id):
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int = 64,
+                 stream: str = "") -> None:
+    """Merge one batch of visit rows into the current table at ``table``.
+
+    ``stream`` names where the batch numbers come from, such as a checkpoint. A batch of a stream is merged once; the first
+    batches of a new stream on an existing table are merged like any others.
+    """
+    if _committed(spark, table, stream, batch_id):
         return
-    _, manifest = _manifest(spark, table)
+    version, manifest = _manifest(spark, table)
     rows = batch.withColumn(BUCKET, _bucket(buckets))
     touched = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
     if not touched:
@@ -64,11 +70,12 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
         incoming = spark.read.schema(VISIT_SCHEMA).parquet(*previous).unionByName(incoming)
     merged = latest_per_key(incoming, "id").withColumn(BUCKET, _bucket(buckets))
     out = f"{table}/data/{batch_id:012d}-{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(out)
+    # Rebalancing keeps a bucket's rows together but splits a large bucket over several tasks.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(out)
     manifest.update({b: f"{out}/{BUCKET}={b}" for b in touched})
     commit = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string") \
-        .withColumn("batch", F.lit(batch_id).cast("bigint"))
-    commit.coalesce(1).write.mode("append").partitionBy("batch").parquet(f"{table}/_commits")
+        .withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id).cast("bigint"), "version": F.lit(version + 1)})
+    commit.coalesce(1).write.mode("append").partitionBy("version").parquet(f"{table}/_commits")
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -83,7 +90,7 @@ def start_revision_stream(spark: SparkSession, landing: str, table: str, checkpo
                           buckets: int = 64) -> StreamingQuery:
     """Stream visit rows landing as Parquet files into the current table; stops once all files are merged."""
     rows = spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    return (rows.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table, buckets))
+    return (rows.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table, buckets, checkpoint))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

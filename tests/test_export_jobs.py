@@ -196,7 +196,23 @@ def test_prescriptions_follow_recipe_lines(spark):
     latest = ex.latest_objects(ex.parse_objects(df))
     staged = latest.select("model", "pk", ex.last_field_map("fields").alias("values"))
     got = migration.prescription_summary(staged).collect()
-    assert [(r["visit"], r["drugs"], r["n_drugs"]) for r in got] == [("5", ["Ibuprom", "Apap"], 2)]
+    assert [(r["visit"], r["drugs"], r["n_drugs"]) for r in got] == [("5", ["Apap"], 1)]
+    either = migration.prescription_summary(staged, ("name_text", "name")).collect()
+    assert [(r["visit"], r["drugs"], r["n_drugs"]) for r in either] == [("5", ["Ibuprom", "Apap"], 2)]
+
+
+def test_fields_named_like_key_columns_are_kept(spark, tmp_path):
+    df = spark.createDataFrame([(7, "f", '<object model="a.b" pk="1"><field name="pk">5</field><field name="object_id">77</field></object>')],
+                               "object_id bigint, source_file string, xml string")
+    tables = ej.write_model_tables(spark, ej.staged_records(ex.parse_objects(df)), str(tmp_path / "out"))
+    row = spark.read.parquet(tables["a.b"]).first()
+    assert (row["pk"], row["object_id"], row["field_pk"], row["field_object_id"]) == ("1", 7, "5", "77")
+
+
+def test_export_with_another_attribute_order_is_refused(spark, tmp_path):
+    (tmp_path / "e.xml").write_text('<django-objects><object pk="1" model="a.b"></object><object pk="2" model="a.b"></object></django-objects>')
+    with pytest.raises(Exception, match="first attribute"):
+        ex.read_export_files(spark, str(tmp_path / "e.xml")).collect()
 
 
 def test_dangling_references(both):

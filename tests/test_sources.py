@@ -65,17 +65,17 @@ def test_json_lines_files_hold_one_document_per_object(spark, data_root):
     assert docs and all(set(d) == {"model", "pk", "fields"} for d in docs)
 
 
-@pytest.mark.parametrize("single_file_max_rows", [0, 10**9])
-def test_visit_csv_files_have_header_and_every_record(spark, data_root, single_file_max_rows):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_visit_csv_files_have_header_and_every_record(spark, data_root, single_file):
     from urllib.parse import urlparse
 
     from kartoteka.plans import visit_jobs
 
-    lines = visit_jobs.visit_csv_export_job(spark, f"{data_root}/sf0.01", single_file_max_rows=single_file_max_rows)
+    lines = visit_jobs.visit_csv_export_job(spark, f"{data_root}/sf0.01", single_file=single_file)
     records = [r["line"] for r in lines.collect()]
     job_folder = urlparse(lines.inputFiles()[0]).path.rsplit("/lines/", 1)[0]
     parts = sorted(p for p in glob.glob(f"{job_folder}/visits.csv/part-*") if os.path.getsize(p) > 0)
-    assert len(parts) == 1 if single_file_max_rows else len(parts) >= 1
+    assert len(parts) == 1 if single_file else len(parts) >= 1
     header = "id;patient;doctor;office;created;date;state;interview;note"
     bodies = []
     for path in parts:
