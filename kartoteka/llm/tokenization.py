@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 #: A single space between two characters that aren't white space. A byte-level tokenizer always begins a piece there.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Stretches that a byte-level tokenizer keeps apart: letters, digits, signs without apostrophes, and a line feed within a text.
+PARTS = re.compile(r"""[^\W\d_]+|[0-9]+|[!-&(-/:-@[-`{-~]+|\n(?=\S)""")
 #: Words whose ids are kept before the memory starts afresh.
 MEMORY = 500_000
 #: The characters that stand for the 256 bytes in a byte-level vocabulary: printable ones for themselves, the others in
@@ -20,6 +22,36 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTES = {b: b for b in PRINTABLE} | {b: 256 + k for k, b in enumerate(sorted({*range(256)}.difference(PRINTABLE)))}
 
 
+class WordIds(dict):
+    """Packed ids of words that begin a text or, given the ``inner`` parts of words, of words that follow a space.
+
+    Learns a word when it is first asked for. After a space, a word that is empty or begins with white space has None: its ids
+    depend on the white space around it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, inner: WordIds | None = None):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.before, self.inner = ("", self) if inner is None else (" ", inner)
+
+    def __missing__(self, word: str) -> bytes | None:
+        if word.isalpha():
+            pieces = self.merge((self.before + word).encode().decode("latin-1").translate(BYTES))
+            ids = array("I", [t.id for t in pieces]).tobytes()
+        elif self.before and (not word or word[0].isspace()):
+            ids = None
+        else:
+            ids = self.of_parts(word)
+        self[word] = ids
+        return ids
+
+    def of_parts(self, word: str) -> bytes:
+        """Ids of a word that isn't all letters: those of its parts, or the tokenizer's own where it has other characters."""
+        parts = PARTS.findall(word)
+        if len(parts) > 1 and "".join(parts) == word and all(p.isalpha() or p.isascii() for p in parts):
+            return self[parts[0]] + b"".join(map(self.inner.__getitem__, parts[1:]))
+        return array("I", self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
+
+
 class TextEncoder:
     """Gives the same ids as the tokenizer's own ``encode`` without special tokens.
 
@@ -35,60 +67,28 @@ class TextEncoder:
         split = parts["pre_tokenizer"] or {}
         self.by_word = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not parts["normalizer"] and not parts["post_processor"]
         self.added = [token["content"] for token in parts["added_tokens"]]
-        self.ids: dict[str, bytes | None] = {}
-        self.first: dict[str, bytes] = {}
-
-    def learn(self, words: list[str], prefix: str, into: dict) -> None:
-        encoded = self.tokenizer.encode_batch_fast([prefix + w for w in words], add_special_tokens=False)
-        into.update(zip(words, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-
-    def learn_spaced(self, words: set[str]) -> None:
-        """Learn words that follow a space. Letters and what follows them are pieces of their own, so a word of letters
-        goes straight to the merges, and points and commas after it are added."""
-        rest, tokenize = [], self.tokenizer.model.tokenize
-        for word in words:
-            letters = word.rstrip(".,")
-            if not letters.isalpha():
-                rest.append(word)
-                continue
-            tail = word[len(letters):]
-            if tail not in self.first:
-                self.learn([tail], "", self.first)
-            if letters not in self.ids:
-                pieces = tokenize(f" {letters}".encode().decode("latin-1").translate(BYTES))
-                self.ids[letters] = array("I", [t.id for t in pieces]).tobytes()
-            self.ids[word] = self.ids[letters] + self.first[tail]
-        self.learn(rest, " ", self.ids)
+        self.forget()
+
+    def forget(self) -> None:
+        self.first = WordIds(self.tokenizer)
+        self.spaced = WordIds(self.tokenizer, self.first)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit little-endian integers."""
-        if len(self.ids) + len(self.first) > MEMORY:
-            self.ids, self.first = {}, {}
+        if len(self.spaced) + len(self.first) > MEMORY:
+            self.forget()
         if not self.by_word or any(token in text for token in self.added for text in texts):
             encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [array("I", e.ids).tobytes() for e in encoded]
-        split = [text.split(" ") for text in texts]
-        new = set().union(*split).difference(self.ids)
-        odd = {w for w in new if not w or w[0].isspace()}
-        self.ids.update(dict.fromkeys(odd))
-        self.learn_spaced(new - odd)
-        self.learn([*{words[0] for words in split}.difference(self.first)], "", self.first)
-        return [self.joined(words) or self.joined(self.relearnt(text)) or b"" for text, words in zip(texts, split, strict=True)]
+        return [self.joined(text.split(" ")) or self.joined(SINGLE_SPACE.split(text)) or b"" for text in texts]
 
     def joined(self, words: list[str]) -> bytes | None:
         """The ids of a text cut at spaces; None if a longer run of white space was cut, whose ids depend on all of it."""
         try:
-            return self.first[words[0]] + b"".join(map(self.ids.__getitem__, words[1:]))
+            return self.first[words[0]] + b"".join(map(self.spaced.__getitem__, words[1:]))
         except TypeError:
             return None
 
-    def relearnt(self, text: str) -> list[str]:
-        """A text's words with longer runs of white space left in them."""
-        words = SINGLE_SPACE.split(text)
-        self.learn_spaced(set(words[1:]).difference(self.ids))
-        self.learn([*set(words[:1]).difference(self.first)], "", self.first)
-        return words
-
 
 @cache
 def text_encoder(path: str) -> TextEncoder:
