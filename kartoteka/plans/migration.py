@@ -157,7 +157,7 @@ def staged_sources(spark: SparkSession, tables_dir: str, names: list[str]) -> di
 
 # The source tables each target reads.
 TARGET_SOURCES = {
-    "visits": ["visit", "patient", "person", "recognition", "icd10", "medicalprocedure", "icd9"],
+    "visits": ["visit", "patient", "person", "office", "recognition", "icd10", "medicalprocedure", "icd9"],
     "visit_cards": ["visit", "person", "sickleave", "visitnotes", "recognition", "icd10", "medicalprocedure", "icd9",
                     "recipe", "recipedrug", "ver"],
     "patients": ["patient", "address", "custodian", "insurance"],
@@ -366,7 +366,10 @@ def prescription_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = ex.parse_objects(ex.read_export_objects(spark, tables_dir).where(ex.may_hold_models(wanted)))
     latest = ex.latest_objects(records, wanted)
     staged = latest.select("model", "pk", ex.last_field_map(F.col("fields")).alias("values"))
-    return prescription_summary(staged)
+    # The three models are read from a written table, so the export is parsed once.
+    folder = run_folder(spark, "prescriptions")
+    write_table(staged, f"{folder}/staged", partition_by=["model"])
+    return prescription_summary(spark.read.schema(staged.schema).parquet(f"{folder}/staged"))
 
 
 # ---- the visits target from the staged tables ---------------------------------------------------------------

@@ -21,7 +21,7 @@ from ..functions.timestamps import combine_date_time, parse_date, parse_dmy_date
 from ..operators.codes import contains_flag, flag, recode
 from ..operators.lists import code_list, ordered_list
 from ..operators.lookups import exists_flag, lookup
-from ..operators.validation import ERROR, WARNING, Rule, route
+from ..operators.validation import ERROR, WARNING, Rule, route, with_issues
 from ..operators.versions import latest_per_key
 from .patient_jobs import ADDRESS_PARTS, DEFAULT_COUNTRY, NO_RIGHTS, SEX_CODES
 from .visit_jobs import RECEPTION_MODES, STATUS_CODES, reception_mode, status_code
@@ -106,7 +106,7 @@ DEFAULT_DOCUMENT_COUNTRY = "PL"
 
 @dataclass
 class TargetResult:
-    """A routed target: one row per driving row with its key, target columns, errors, warnings and verdict.
+    """A routed target: one row per driving row with its key, target columns, errors, warnings, issues and verdict.
 
     ``accepted``, ``rejected`` and ``issues`` are views of ``routed``. A job that needs several of them writes
     ``routed`` once and takes the views of the written table (:meth:`over`), so the target is built once.
@@ -128,13 +128,8 @@ class TargetResult:
 
     @property
     def issues(self) -> DataFrame:
-        def tagged(col: str, severity: str) -> Column:
-            return F.transform(col, lambda r: F.struct(r.alias("rule"), F.lit(severity).alias("severity")))
-
-        return (self.routed
-                .select("row_key", F.explode(F.concat(tagged("errors", ERROR), tagged("warnings", WARNING)))
-                        .alias("_i"))
-                .select(F.lit(self.name).alias("target"), "row_key", "_i.rule", "_i.severity"))
+        """One row per broken rule, with the source value that breaks it where the rule names one."""
+        return self.routed.select(F.lit(self.name).alias("target"), "row_key", F.inline("issues"))
 
 
 def _text(c: Column) -> Column:
@@ -146,9 +141,10 @@ def finish(name: str, rows: DataFrame, key: str, rules: list[Rule], out: dict[st
     missing = set(COLUMNS[name]) - set(out)
     if missing:
         raise ValueError(f"{name}: no rule for columns {sorted(missing)}")
-    routed = route(rows.select("*", *[_text(out[c]).alias(f"_t_{c}") for c in COLUMNS[name]]), rules)
+    projected = rows.select("*", *[_text(out[c]).alias(f"_t_{c}") for c in COLUMNS[name]])
+    routed = route(with_issues(projected, rules, "_issues"), rules)
     routed = routed.selectExpr(f"CAST(`{key}` AS string) AS row_key", *[f"`_t_{c}` AS `{c}`" for c in COLUMNS[name]],
-                               "errors", "warnings", "accepted")
+                               "errors", "warnings", "_issues AS issues", "accepted")
     return TargetResult(name, routed)
 
 
@@ -183,20 +179,53 @@ def _with_lists(v: DataFrame, lists: tuple[DataFrame | None, DataFrame | None])
     return v
 
 
-def _current_visits(src: dict[str, DataFrame]) -> DataFrame:
-    return latest_per_key(src["visit"], "id")
+# The visit columns that the visits target reads; the long texts of a visit belong to its card.
+VISIT_COLUMNS = ["id", "patient", "doctor", "office", "created", "date", "timeFrom", "timeTo", "state", "visit_kind",
+                 "reception_mode_choice", "visittype", "last_revision"]
+
+
+def visit_errors() -> list[Rule]:
+    """What keeps a visit out of the visits target, and with it the visit's card out of the cards."""
+    state = strip_ws("state")
+    return [
+        Rule("id_missing", ERROR, F.col("id").isNull()),
+        Rule("date_invalid", ERROR, parse_date("date").isNull(), F.col("date")),
+        Rule("status_unmapped", ERROR, ~F.coalesce(state.isin(*STATUS_CODES), F.lit(False)), F.col("state")),
+        Rule("reception_mode_invalid", ERROR, ~reception_mode().isin(*RECEPTION_MODES), F.col("reception_mode_choice")),
+        Rule("patient_missing", ERROR, F.col("patient").isNull()),
+        Rule("staff_missing", ERROR, F.col("doctor").isNull()),
+        Rule("unit_missing", ERROR, F.col("office").isNull()),
+    ]
+
+
+def _with_unit(v: DataFrame, office: DataFrame, by_department: bool) -> DataFrame:
+    """Add ``unit``, the key that a visit names its unit by, and whether the units target has that key."""
+    v = lookup(v, office, "office", {"department": "department"})
+    v = v.withColumn("unit", F.col("department" if by_department else "office").cast("string"))
+    return exists_flag(v, "unit", office.select(F.col("department").cast("string").alias("department")), "department", "unit_found")
 
 
 def build_visits(src: dict[str, DataFrame], run_ts: str, visit_types: dict[str, str] | None = None,
-                 lists: tuple[DataFrame, DataFrame] | None = None) -> TargetResult:
-    """Visits with patient and staff identifiers, status, admission mode and code lists."""
-    v = _current_visits(src)
-    v = lookup(v, src["patient"], "patient", {"p_pesel": "pesel", "p_rights": "rights"})
-    v = lookup(v, src["person"], "doctor", _person_cols("d_"))
+                 lists: tuple[DataFrame, DataFrame] | None = None, units_by_department: bool = False) -> TargetResult:
+    """Visits with patient and staff identifiers, status, admission mode and code lists.
+
+    A visit names its unit by office, while the units target is keyed by department. ``units_by_department`` looks up the
+    office's department instead. Links to a patient, staff member or unit that is not migrated raise warnings; units are
+    checked where the offices are among the sources.
+    """
+    v = latest_per_key(src["visit"].select(*VISIT_COLUMNS), "id")
+    v = lookup(v, src["patient"], "patient", {"p_pesel": "pesel", "p_rights": "rights"}, found="patient_found")
+    v = lookup(v, src["person"], "doctor", _person_cols("d_"), found="staff_found")
+    if "office" in src:
+        v = _with_unit(v, src["office"], units_by_department)
+    elif units_by_department:
+        raise ValueError("visits name their units by department only where the offices are among the sources")
+    else:
+        v = v.withColumn("unit", F.col("office").cast("string")).withColumn("unit_found", F.lit(True))
     v = _with_lists(v, lists or code_lists(src))
     rights = strip_ws("p_rights")
     out = {
-        "InstalacjaId": null(), "IdImport": F.col("id"), "JednostkaId": empty(), "JednostkaIdImport": F.col("office"),
+        "InstalacjaId": null(), "IdImport": F.col("id"), "JednostkaId": empty(), "JednostkaIdImport": F.col("unit"),
         "PacjentId": empty(), "PacjentIdImport": F.col("patient"), "PacjentPesel": F.col("p_pesel"),
         "PracownikId": empty(), "PracownikIdImport": F.col("doctor"), "ZasobIdImport": empty(),
         "PracownikNPWZ": F.when(licence_ok("d_pwz"), F.col("d_pwz")), "PracownikPesel": F.col("d_pesel"),
@@ -214,19 +243,18 @@ def build_visits(src: dict[str, DataFrame], run_ts: str, visit_types: dict[str,
         "ProceduryICD9": F.col("icd9_codes"), "RozpoznaniaICD10": F.col("icd10_codes"),
         "DokumentSkierowujacyIdImportu": null(),
     }
-    state = strip_ws("state")
     rules = [
-        Rule("id_missing", ERROR, F.col("id").isNull()),
-        Rule("date_invalid", ERROR, parse_date("date").isNull(), F.col("date")),
-        Rule("status_unmapped", ERROR, ~F.coalesce(state.isin(*STATUS_CODES), F.lit(False)), F.col("state")),
-        Rule("reception_mode_invalid", ERROR, ~reception_mode().isin(*RECEPTION_MODES), F.col("reception_mode_choice")),
-        Rule("patient_missing", ERROR, F.col("patient").isNull() & is_blank("p_pesel")),
-        Rule("staff_missing", ERROR, F.col("doctor").isNull()),
-        Rule("unit_missing", ERROR, F.col("office").isNull()),
+        *visit_errors(),
+        Rule("patient_not_found", WARNING, F.col("patient").isNotNull() & ~F.col("patient_found"), F.col("patient")),
+        Rule("staff_not_found", WARNING, F.col("doctor").isNotNull() & ~F.col("staff_found"), F.col("doctor")),
+        Rule("unit_not_found", WARNING, F.col("office").isNotNull() & ~F.col("unit_found"), F.col("office")),
         Rule("end_time_missing", WARNING, combine_date_time("date", "timeTo", None).isNull(), F.col("timeTo")),
         Rule("licence_invalid", WARNING, not_blank("d_pwz") & ~licence_ok("d_pwz"), F.col("d_pwz")),
         Rule("created_replaced", WARNING, render_timestamp_text("created").isNull(), F.col("created")),
     ]
+    if visit_types:
+        unknown = not_blank("visittype") & ~strip_ws("visittype").isin(*visit_types)
+        rules.append(Rule("visit_type_unmapped", WARNING, unknown, F.col("visittype")))
     return finish("visits", v, "id", rules, out)
 
 
@@ -245,8 +273,11 @@ def prescriptions(src: dict[str, DataFrame]) -> DataFrame:
 
 def build_visit_cards(src: dict[str, DataFrame], run_ts: str, split_diagnoses: bool = False,
                       lists: tuple[DataFrame, DataFrame] | None = None) -> TargetResult:
-    """Visit cards: notes, prescribed drugs, sick leave and diagnosis lists of each visit."""
-    v = _current_visits(src)
+    """Visit cards: notes, prescribed drugs, sick leave and diagnosis lists of each visit.
+
+    The card of a visit that the visits target rejects is rejected too, as it would belong to no visit.
+    """
+    v = latest_per_key(src["visit"], "id")
     v = lookup(v, src["person"], "doctor", _person_cols("d_"))
     notes = src["visitnotes"].dropDuplicates(["id"]).where(not_blank("note"))
     notes = ordered_list(notes, "visit", ["id"], "note", "_n").select(
@@ -279,6 +310,7 @@ def build_visit_cards(src: dict[str, DataFrame], run_ts: str, split_diagnoses: b
     }
     rules = [
         Rule("visit_missing", ERROR, F.col("id").isNull()),
+        Rule("visit_rejected", ERROR, F.greatest(*[F.coalesce(r.broken, F.lit(False)) for r in visit_errors()])),
         Rule("issuer_missing", ERROR, F.col("doctor").isNull() & is_blank("d_pwz")),
         Rule("issue_date_missing", WARNING, issued.isNull(), F.col("date")),
     ]
