@@ -10,10 +10,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import not_blank
+from ..functions.text import not_blank, strip_ws
+from ..operators.validation import WARNING
 from ..session import run_folder
 from ..sources import export as ex
 from ..sources.sinks import write_json_lines, write_table
+from ..sources.staged import read_table, scan_staged_files
 
 RECORD_COLUMNS = ["object_id", "source_file", "model", "pk", "fields", "corrupt"]
 DEFAULT_MODELS = ("gabinet.visit", "gabinet.patient")
@@ -190,3 +192,44 @@ def dangling_references(records: DataFrame) -> DataFrame:
 def export_reference_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the export once and list every reference that points at no exported object."""
     return dangling_references(parsed_once(spark, tables_dir, run_folder(spark, "export_orphans")))
+
+
+def translated_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every coded value of the latest objects with its target code; ``known`` tells a value without a code from an unknown one.
+
+    A field is coded when ``codes`` names it with its model. Of several rows for one source value the one with the lowest id
+    counts.
+    """
+    coded = codes.groupBy("model").agg(F.collect_set("field").alias("_coded"))
+    # Only the coded fields' values go through the search for the latest objects.
+    values = F.transform(F.filter("fields", lambda f: F.array_contains("_coded", f["name"])),
+                         lambda f: F.struct(f["name"].alias("field"), strip_ws(f["value"]).alias("value")))
+    last = F.filter("_values", lambda f, i: ~F.exists(F.slice("_values", i + 2, F.size("_values")), lambda g: g["field"] == f["field"]))
+    latest = (ex.well_formed(records).join(coded, "model").select("model", "pk", "object_id", values.alias("_values"))
+              .groupBy("model", "pk").agg(F.max_by("_values", "object_id").alias("_values")))
+    targets = (codes.select("model", "field", strip_ws("source_value").alias("value"), "id", "target_code")
+               .where(F.col("value").isNotNull()).groupBy("model", "field", "value")
+               .agg(F.min_by(F.struct("target_code"), "id").alias("_target")))
+    return (latest.select("model", "pk", F.inline(last)).where(not_blank("value"))
+            .join(targets, ["model", "field", "value"], "left")
+            .select("model", "pk", "field", "value", F.col("_target.target_code").alias("code"), F.col("_target").isNotNull().alias("known")))
+
+
+def export_code_translation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Translate the export's coded fields; each unknown value is logged once, as a warning with its number of objects."""
+    folder = run_folder(spark, "code_translation")
+    codes = translated_codes(ex.read_records(spark, tables_dir), read_table(spark, tables_dir, "code_table"))
+    back = spark.read.parquet(write_table(codes, f"{folder}/codes"))
+    unknown = back.where("not known").groupBy("model", "field", "value").agg(F.count(F.lit(1)).alias("objects"))
+    write_table(unknown.select(F.lit("code_unknown").alias("rule"), F.lit(WARNING).alias("severity"), "*"), f"{folder}/issues")
+    return back
+
+
+# Columns read from the staged declarations files.
+DECLARATION_COLUMNS = {"id": "bigint", "patient": "bigint", "personnel": "bigint", "department": "bigint", "type": "string",
+                       "creation_date": "string", "deletion_date": "string", "note": "string"}
+
+
+def staged_text_scan_job(spark: SparkSession, tables_dir: str, model: str = "gabinet.nfzdeclaration",
+                         columns: dict[str, str] = DECLARATION_COLUMNS) -> DataFrame:
+    return scan_staged_files(read_table(spark, tables_dir, "staged_file"), model, columns)

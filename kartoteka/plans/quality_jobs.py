@@ -7,11 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.identifiers import licence_ok, pesel_birth_date, pesel_problem, pesel_sex, phone_ok, postcode_ok
-from ..functions.text import not_blank, strip_ws
+from ..functions.identifiers import licence_ok, pesel_birth_date, pesel_problem, pesel_sex, pesel_valid, phone_ok, postcode_ok
+from ..functions.text import not_blank, strip_ws, stripped_or_null
 from ..functions.timestamps import parse_date, parse_dmy_date
 from ..operators.codes import recode
-from ..operators.lookups import link_orphans
+from ..operators.groups import linked_groups, shared_key_links
+from ..operators.lookups import exists_flag, link_orphans, lookup
+from ..operators.validation import WARNING, Rule, with_issues
+from ..operators.versions import VERSION_KEY, distinct_versions
+from ..session import run_folder
+from ..sources.sinks import write_table
 from ..sources.staged import read_table
 from .patient_jobs import SEX_CODES
 
@@ -117,3 +122,53 @@ def duplicate_identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return (duplicate_values(patient, "patient", "pesel")
             .unionByName(duplicate_values(person, "person", "pesel"))
             .unionByName(duplicate_values(person, "person", "pwz")))
+
+
+def visit_links(visit: DataFrame, patient: DataFrame, person: DataFrame, office: DataFrame) -> DataFrame:
+    """Each visit version with its unit's department and an issue for each link to a missing patient, staff member or unit.
+
+    A unit is a department, named by its first office; a department whose first office has no name isn't one.
+    """
+    units = office.groupBy("department").agg(F.min_by("name", "id").alias("_unit"))
+    offices = (office.join(units, "department")
+               .select("id", "department", not_blank("_unit").alias("_has_unit")))
+    df = distinct_versions(visit.select(*VERSION_KEY, "patient", "doctor", "office"))
+    df = exists_flag(df, "patient", patient, "id", "_patient_known")
+    df = exists_flag(df, "doctor", person, "id", "_staff_known")
+    df = lookup(df, offices, "office", {"department": "department", "_has_unit": "_has_unit"})
+
+    def broken(name: str, link: str, known: str) -> Rule:
+        return Rule(name, WARNING, F.col(link).isNotNull() & ~F.coalesce(F.col(known), F.lit(False)), F.col(link))
+
+    rules = [broken("patient_unknown", "patient", "_patient_known"), broken("staff_unknown", "doctor", "_staff_known"),
+             broken("unit_unknown", "office", "_has_unit")]
+    return with_issues(df, rules).select(*VERSION_KEY, "office", "department", "issues")
+
+
+def visit_link_warnings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names of each visit version's broken links; the issue table written beside it has the missing ids."""
+    folder = run_folder(spark, "visit_links")
+    links = visit_links(read_table(spark, tables_dir, "visit"), read_table(spark, tables_dir, "patient", ["id"]),
+                        read_table(spark, tables_dir, "person", ["id"]), read_table(spark, tables_dir, "office"))
+    back = spark.read.parquet(write_table(links, f"{folder}/links"))
+    write_table(back.select(*VERSION_KEY, F.inline("issues")), f"{folder}/issues")
+    return back.select(*VERSION_KEY, "office", "department", F.array_sort("issues.rule").alias("warnings"))
+
+
+def duplicate_patients(patient: DataFrame) -> DataFrame:
+    """Groups of patient records that describe one person: equal valid national IDs, or equal names and birth dates.
+
+    Records belong together through any chain of such matches. A group is named by its least patient id.
+    """
+    born = F.coalesce(parse_date("birthdate"), parse_date("date_of_birth"), parse_dmy_date("date_of_birth"))
+    names = [F.lower(stripped_or_null(c)) for c in ("name", "surname")]
+    by_id = F.when(pesel_valid("pesel"), F.array("pesel"))
+    by_name = F.when(names[0].isNotNull() & names[1].isNotNull() & born.isNotNull(), F.array(*names, born.cast("string")))
+    keys = patient.select("id", F.explode(F.array_compact(F.array(by_id, by_name))).alias("key"))
+    groups = linked_groups(shared_key_links(keys))
+    return groups.join(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size")), "group_id").select("id", "group_id", "size")
+
+
+def patient_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["id", "pesel", "name", "surname", "birthdate", "date_of_birth"]
+    return duplicate_patients(read_table(spark, tables_dir, "patient", columns))

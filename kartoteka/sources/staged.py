@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_ws
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """A staged table; naming the columns lets the Parquet scan read only those."""
@@ -31,3 +33,38 @@ def read_staged_text(spark: SparkSession, path: str, columns: dict[str, str], se
             c = c.try_cast(dtype)
         cols.append(c.alias(name))
     return raw.select(*cols)
+
+
+# A value in double quotes, in which a doubled quote stands for one, or any text up to the next separator. A record is
+# such values between ';'. Both patterns begin with the character before, so that empty ones are found too.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_RECORD = rf"\n((?:{_QUOTED}|[^;\n])[^;\n]*(?:;(?:{_QUOTED})?[^;\n]*)*|(?:;(?:{_QUOTED})?[^;\n]*)+)"
+_VALUE = rf"(?s);((?:{_QUOTED})?[^;]*)"
+
+
+def _values(record: Column) -> Column:
+    """The values of one record, without their quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_VALUE), F.lit(1))
+    return F.transform(raw, lambda v: F.when(v.rlike(rf"\A{_QUOTED}\z"), F.replace(v.substr(F.lit(2), F.char_length(v) - 2), F.lit('""'), F.lit('"')))
+                       .otherwise(v))
+
+
+def scan_staged_files(files: DataFrame, model: str, columns: dict[str, str]) -> DataFrame:
+    """One row per record of every file of ``model``, from a table holding whole files in ``content``.
+
+    ``columns`` names the chosen columns and their types. Each file's first record says where they stand; those that a
+    file lacks are NULL, as are empty values. Whole numbers may have white space around them; what isn't one is NULL. Values
+    may span lines within quotes. Files are independent, and each is read by one task.
+    """
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), F.col("content")), F.lit(_RECORD), F.lit(1))
+    cut = files.where(F.col("model") == model).select(records.alias("_records"))
+    rows = (cut.select(_values(F.get("_records", F.lit(0))).alias("_names"), F.posexplode("_records").alias("_at", "_record"))
+            .where("_at > 0").select("_names", _values(F.col("_record")).alias("_values")))
+
+    def chosen(name: str, dtype: str) -> Column:
+        value = F.nullif(F.get("_values", (F.array_position("_names", name) - 1).cast("int")), F.lit(""))
+        if dtype != "string":
+            value = F.when(value.rlike(r"\A\s*-?[0-9]+\s*\z"), strip_ws(value).try_cast(dtype))
+        return value.alias(name)
+
+    return rows.select(*[chosen(name, dtype) for name, dtype in columns.items()])
