@@ -14,7 +14,7 @@ from ..functions.text import not_blank, strip_ws
 from ..operators.validation import WARNING
 from ..session import run_folder
 from ..sources import export as ex
-from ..sources.sinks import write_json_lines, write_table
+from ..sources.sinks import write_issues, write_json_lines, write_table
 from ..sources.staged import read_table, scan_staged_files
 
 RECORD_COLUMNS = ["object_id", "source_file", "model", "pk", "fields", "corrupt"]
@@ -221,7 +221,7 @@ def export_code_translation_job(spark: SparkSession, tables_dir: str) -> DataFra
     codes = translated_codes(ex.read_records(spark, tables_dir), read_table(spark, tables_dir, "code_table"))
     back = spark.read.parquet(write_table(codes, f"{folder}/codes"))
     unknown = back.where("not known").groupBy("model", "field", "value").agg(F.count(F.lit(1)).alias("objects"))
-    write_table(unknown.select(F.lit("code_unknown").alias("rule"), F.lit(WARNING).alias("severity"), "*"), f"{folder}/issues")
+    write_issues(unknown.select("*", F.lit("code_unknown").alias("rule"), F.lit(WARNING).alias("severity")), "export_code_translation")
     return back
 
 

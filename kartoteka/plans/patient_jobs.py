@@ -11,7 +11,7 @@ from ..functions.timestamps import render_timestamp_text
 from ..operators.lookups import lookup
 from ..operators.validation import ERROR, WARNING, Rule, issue_log
 from ..session import run_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import write_issues, write_table
 from ..sources.staged import read_table
 
 NO_RIGHTS = "X"
@@ -55,7 +55,11 @@ def death_flags(patient: DataFrame) -> DataFrame:
 
 
 def patient_death_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return death_flags(patients(spark, tables_dir, ["id", "is_active", "deceased_date"]))
+    """Death flags of all patients; deceased ones without a date are reported as warnings."""
+    flags = death_flags(patients(spark, tables_dir, ["id", "is_active", "deceased_date"]))
+    missing = flags.where("missing_date").select("id", F.lit("death_date_missing").alias("rule"), F.lit(WARNING).alias("severity"))
+    write_issues(missing, "patient_death_flags")
+    return flags
 
 
 def _address_group(prefix: str, suffix: str) -> list[Column]:
@@ -98,7 +102,10 @@ def guardians(patient: DataFrame, custodian: DataFrame) -> DataFrame:
 
 
 def patient_guardians_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return guardians(patients(spark, tables_dir, ["id", "supervisor"]), read_table(spark, tables_dir, "custodian"))
+    """Guardians of all patients; links to missing ones are reported as warnings."""
+    rows = guardians(patients(spark, tables_dir, ["id", "supervisor"]), read_table(spark, tables_dir, "custodian"))
+    write_issues(dangling_guardians(rows), "patient_guardians")
+    return rows
 
 
 def dangling_guardians(guardian_rows: DataFrame) -> DataFrame:

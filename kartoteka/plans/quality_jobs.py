@@ -13,10 +13,10 @@ from ..functions.timestamps import parse_date, parse_dmy_date
 from ..operators.codes import recode
 from ..operators.groups import linked_groups, shared_key_links
 from ..operators.lookups import exists_flag, link_orphans, lookup
-from ..operators.validation import WARNING, Rule, with_issues
+from ..operators.validation import ERROR, WARNING, Rule, with_issues
 from ..operators.versions import VERSION_KEY, distinct_versions
 from ..session import run_folder
-from ..sources.sinks import write_table
+from ..sources.sinks import write_issues, write_table
 from ..sources.staged import read_table
 from .patient_jobs import SEX_CODES
 
@@ -66,10 +66,13 @@ def contact_format_check(patient: DataFrame, address: DataFrame, person: DataFra
 
 
 def contact_format_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contact_format_check(read_table(spark, tables_dir, "patient", ["id", "telephone", "second_telephone"]),
-                                read_table(spark, tables_dir, "address", ["id", "postal_code"]),
-                                read_table(spark, tables_dir, "person", ["id", "telephone", "pwz"]),
-                                read_table(spark, tables_dir, "custodian", ["id", "phone"]))
+    """Every contact value that fails its format, also reported as a warning."""
+    failures = contact_format_check(read_table(spark, tables_dir, "patient", ["id", "telephone", "second_telephone"]),
+                                    read_table(spark, tables_dir, "address", ["id", "postal_code"]),
+                                    read_table(spark, tables_dir, "person", ["id", "telephone", "pwz"]),
+                                    read_table(spark, tables_dir, "custodian", ["id", "phone"]))
+    write_issues(failures.select("*", F.lit("format_invalid").alias("rule"), F.lit(WARNING).alias("severity")), "contact_format_check")
+    return failures
 
 
 def national_id_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -117,11 +120,14 @@ def duplicate_values(df: DataFrame, source: str, column: str) -> DataFrame:
 
 
 def duplicate_identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers that several rows share, also reported as errors."""
     patient = read_table(spark, tables_dir, "patient", ["id", "pesel"])
     person = read_table(spark, tables_dir, "person", ["id", "pesel", "pwz"])
-    return (duplicate_values(patient, "patient", "pesel")
-            .unionByName(duplicate_values(person, "person", "pesel"))
-            .unionByName(duplicate_values(person, "person", "pwz")))
+    shared = (duplicate_values(patient, "patient", "pesel")
+              .unionByName(duplicate_values(person, "person", "pesel"))
+              .unionByName(duplicate_values(person, "person", "pwz")))
+    write_issues(shared.select("*", F.lit("identifier_shared").alias("rule"), F.lit(ERROR).alias("severity")), "duplicate_identifiers")
+    return shared
 
 
 def visit_links(visit: DataFrame, patient: DataFrame, person: DataFrame, office: DataFrame) -> DataFrame:
@@ -151,7 +157,7 @@ def visit_link_warnings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = visit_links(read_table(spark, tables_dir, "visit"), read_table(spark, tables_dir, "patient", ["id"]),
                         read_table(spark, tables_dir, "person", ["id"]), read_table(spark, tables_dir, "office"))
     back = spark.read.parquet(write_table(links, f"{folder}/links"))
-    write_table(back.select(*VERSION_KEY, F.inline("issues")), f"{folder}/issues")
+    write_issues(back.select(*VERSION_KEY, F.inline("issues")), "visit_link_warnings")
     return back.select(*VERSION_KEY, "office", "department", F.array_sort("issues.rule").alias("warnings"))
 
 

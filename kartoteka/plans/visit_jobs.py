@@ -20,10 +20,10 @@ from ..functions.timestamps import (combine_date_time, parse_date, parse_timesta
 from ..operators.codes import contains_flag, recode, unmapped_values, value_census
 from ..operators.lists import head_tail, ordered_list
 from ..operators.lookups import lookup
-from ..operators.validation import ERROR, WARNING, Rule, route, rule_counts
+from ..operators.validation import ERROR, WARNING, Rule, issue_log, route, rule_counts
 from ..operators.versions import VERSION_KEY, distinct_versions, latest_per_key
 from ..session import run_folder
-from ..sources.sinks import write_table, write_text
+from ..sources.sinks import write_issues, write_table, write_text
 from ..sources.staged import read_table
 
 # Visit states and their target status codes; 'Archiwalna' (archived) counts as done.
@@ -92,7 +92,11 @@ def created_conversion(df: DataFrame, run_ts: str) -> DataFrame:
 
 
 def visit_created_conversion_job(spark: SparkSession, tables_dir: str, run_ts: str | None = None) -> DataFrame:
-    return created_conversion(visits(spark, tables_dir, [*VERSION_KEY, "created"]), run_timestamp(run_ts))
+    """Creation stamps of all visit versions; those that can't be read are reported as warnings."""
+    rows = visits(spark, tables_dir, [*VERSION_KEY, "created"])
+    failed = Rule("created_unreadable", WARNING, timestamp_failed("created"), F.col("created"))
+    write_issues(issue_log(rows, VERSION_KEY, [failed]).distinct(), "visit_created_conversion")
+    return created_conversion(rows, run_timestamp(run_ts))
 
 
 def doctor_lookup(visit: DataFrame, person: DataFrame) -> DataFrame:
@@ -145,7 +149,11 @@ def period(df: DataFrame) -> DataFrame:
 
 
 def visit_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return period(visits(spark, tables_dir, [*VERSION_KEY, "date", "timeFrom", "timeTo"]))
+    """Start and end of all visit versions; those without an end are reported as warnings."""
+    rows = visits(spark, tables_dir, [*VERSION_KEY, "date", "timeFrom", "timeTo"])
+    missing = period(rows).where("end_missing").select(*VERSION_KEY, F.lit("end_missing").alias("rule"), F.lit(WARNING).alias("severity"))
+    write_issues(missing, "visit_period")
+    return period(rows)
 
 
 def status_recode(df: DataFrame, table: dict[str, str] = STATUS_CODES) -> DataFrame:
@@ -161,7 +169,10 @@ def unmapped_states(df: DataFrame, table: dict[str, str] = STATUS_CODES) -> Data
 
 
 def visit_status_recode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status_recode(visits(spark, tables_dir, [*VERSION_KEY, "state"]))
+    """Status codes of all visit versions; states without a code are reported with their counts."""
+    rows = visits(spark, tables_dir, [*VERSION_KEY, "state"])
+    write_issues(unmapped_states(rows), "visit_status_recode")
+    return status_recode(rows)
 
 
 def reception_modes(df: DataFrame) -> DataFrame:
@@ -196,22 +207,14 @@ RULE_INPUTS = [*VERSION_KEY, "date", "state", "reception_mode_choice", "patient"
 
 
 def routed_versions(df: DataFrame) -> DataFrame:
-    return route(distinct_versions(df.select(*RULE_INPUTS)), visit_rules())
-
-
-def quarantine_visits(df: DataFrame) -> DataFrame:
-    return routed_versions(df).select(*VERSION_KEY, "accepted", "errors", "warnings")
+    return route(distinct_versions(df), visit_rules())
 
 
 def visit_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route visit versions; accepted versions and rejected ones (with their errors) are written apart."""
-    routed = quarantine_visits(visits(spark, tables_dir, RULE_INPUTS))
-    folder = run_folder(spark, "visit_quarantine")
-    write_table(routed, f"{folder}/routed")
-    back = spark.read.parquet(f"{folder}/routed")
-    write_table(back.where("accepted"), f"{folder}/accepted")
-    write_table(back.where(~F.col("accepted")), f"{folder}/rejected")
-    return back
+    """Route visit versions. Whole accepted visits and rejected ones, with the rules that they break, are written apart."""
+    routed = routed_versions(visits(spark, tables_dir))
+    path = write_table(routed, f"{run_folder(spark, 'visit_quarantine')}/visits", partition_by=["accepted"])
+    return spark.read.schema(routed.schema).parquet(path).select(*VERSION_KEY, "accepted", "errors", "warnings")
 
 
 def route_metrics(df: DataFrame) -> DataFrame:
@@ -232,6 +235,12 @@ def resolved_links(recognition: DataFrame, icd10: DataFrame) -> DataFrame:
     return lookup(links, codes, "icd10", {"code": "code"})
 
 
+def unresolved_diagnoses(recognition: DataFrame, icd10: DataFrame) -> DataFrame:
+    return (resolved_links(recognition, icd10).where(F.col("code").isNull())
+            .select("id", "visit", F.lit("diagnosis_unresolved").alias("rule"), F.lit(WARNING).alias("severity"),
+                    F.col("icd10").cast("string").alias("value")))
+
+
 def diagnosis_codes(recognition: DataFrame, icd10: DataFrame) -> DataFrame:
     links = resolved_links(recognition, icd10)
     resolved = F.col("code").isNotNull()
@@ -244,7 +253,10 @@ def diagnosis_codes(recognition: DataFrame, icd10: DataFrame) -> DataFrame:
 
 
 def visit_diagnosis_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnosis_codes(read_table(spark, tables_dir, "recognition"), read_table(spark, tables_dir, "icd10"))
+    """Code lists of all visits; links without a code are reported as warnings."""
+    recognition, icd10 = read_table(spark, tables_dir, "recognition"), read_table(spark, tables_dir, "icd10")
+    write_issues(unresolved_diagnoses(recognition, icd10), "visit_diagnosis_codes")
+    return diagnosis_codes(recognition, icd10)
 
 
 def primary_diagnosis(recognition: DataFrame, icd10: DataFrame) -> DataFrame:
@@ -308,9 +320,14 @@ def current_visits(df: DataFrame) -> DataFrame:
     return latest_per_key(df, "id")
 
 
-def visit_current_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current visit table: one row per id, the latest revision winning, written keyed by id."""
-    current = current_visits(visits(spark, tables_dir))
+def visit_current_upsert_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge visit versions into the current visit table: one row per id, the latest revision winning.
+
+    ``table`` is the path of the current table that an earlier run wrote; without it, the table starts afresh. The merged
+    table is written to a new folder, so readers of the earlier one aren't disturbed.
+    """
+    arrived = visits(spark, tables_dir)
+    current = current_visits(arrived.unionByName(spark.read.parquet(table)) if table else arrived)
     folder = run_folder(spark, "visit_current")
     write_table(current, f"{folder}/current")
     return spark.read.parquet(f"{folder}/current")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 # Target files are UTF-8 and ';'-separated. Quotes are doubled inside quoted values, nothing is trimmed,
 # and NULL and '' are both written as nothing.
 TARGET_CSV_OPTIONS = {
@@ -42,6 +44,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def write_issues(issues: DataFrame, job: str) -> str:
+    """Write what a job has to report to a table of its own, below ``issues`` and the job's name in the work folder."""
+    return write_table(issues, run_folder(issues.sparkSession, f"issues/{job}"))
+
+
 def write_target_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a target table as ';'-separated UTF-8 CSV with a header line.
 
