@@ -45,6 +45,13 @@ def export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read one large export file, or several, into records: parsed in parallel, written as a table and returned from it."""
+    records = ingest(ex.read_export_files(spark, path))
+    back = spark.read.parquet(write_table(records, f"{run_folder(spark, 'file-records')}/records"))
+    return ex.well_formed(back).select("model", "pk", "fields")
+
+
 def field_cells(records: DataFrame) -> DataFrame:
     return ex.cells(records)
 

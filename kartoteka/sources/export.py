@@ -2,7 +2,7 @@
 
 Each object is parsed with Spark's built-in ``from_xml`` against an all-string schema, so identifiers such as
 ``02270803624`` keep their leading zeros and nothing is inferred. A row is *well-formed* when it is exactly one
-well-formed element named ``object`` carrying ``model`` and ``pk`` attributes, with only white space around it.
+well-formed element named ``object`` carrying ``model`` and ``pk`` attributes, with only white space and comments around it.
 
 The parse yields the canonical *records* frame::
 
@@ -19,10 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A row's text is parsed inside an element of its own, so that whatever stands beside the object shows: more objects in
+# ``object``, text in ``_VALUE`` and other elements in ``xs_any``.
+ROW_START, ROW_END = "<export-row>", "</export-row>"
 XML_SCHEMA = (
-    "_model string, _pk string, "
-    "field array<struct<_name string, _type string, _rel string, _to string, _VALUE string, "
-    "None string, object array<struct<_pk string>>>>, "
+    "object array<struct<_model: string, _pk: string, "
+    "field: array<struct<_name: string, _type: string, _rel: string, _to: string, _VALUE: string, "
+    "None: string, object: array<struct<_pk: string>>>>>>, _VALUE string, xs_any array<string>, "
     # The corrupt-record column must come last: placed earlier, valid records lose their fields.
     "_corrupt_record string"
 )
@@ -35,21 +38,14 @@ MANY_TO_MANY = "ManyToManyRel"
 FIELD_TYPE = ("struct<name:string,type:string,rel:string,to:string,value:string,is_null:boolean,"
               "refs:array<string>>")
 
-# With every field element removed, a well-formed object is just its own start and end tag.
-_FIELD_ELEMENT = r"(?s)<field\b(?:[^<>]*?/>|.*?</field>)"
-_BARE_OBJECT = r"\A\s*<object\b[^<>]*(/>|>\s*</object>)\s*\z"
 # Raw text of each field element, in document order, to recover white-space-only values.
 _FIELD_INNER = r"(?s)<field\b(?:[^<>]*?/>|[^<>]*>(.*?)</field>)"
 
 
-def _structure_ok(xml: Column) -> Column:
-    """True when the text is one ``object`` element holding only field elements, with white space around it."""
-    return F.coalesce(F.regexp_replace(xml, _FIELD_ELEMENT, "").rlike(_BARE_OBJECT), F.lit(False))
-
-
-def _well_formed(parsed: Column, structure_ok: Column) -> Column:
-    return (parsed["_corrupt_record"].isNull() & parsed["_model"].isNotNull() & parsed["_pk"].isNotNull()
-            & structure_ok)
+def _well_formed(row: Column, parsed: Column) -> Column:
+    """True when the row holds one ``object`` element with its keys, and nothing but white space and comments beside it."""
+    alone = F.coalesce(F.size(row["object"]) == 1, F.lit(False)) & row["_VALUE"].isNull() & row["xs_any"].isNull()
+    return row["_corrupt_record"].isNull() & alone & parsed["_model"].isNotNull() & parsed["_pk"].isNotNull()
 
 
 # The canonical field list from the parsed ``field`` array of ``_p`` and the raw field texts ``_inner``, as one
@@ -78,13 +74,13 @@ coalesce(transform(_p.field, (f, i) -> named_struct(
 def parse_objects(objects: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse raw export rows into records; every other column of ``objects`` is kept."""
     xml = F.col(xml_col)
-    parsed = F.from_xml(xml, XML_SCHEMA, XML_OPTIONS)
+    parsed = F.from_xml(F.concat(F.lit(ROW_START), xml, F.lit(ROW_END)), XML_SCHEMA, XML_OPTIONS)
     others = [c for c in objects.columns if c != xml_col]
     # The costly per-row steps come out of a one-element generator: Catalyst keeps filters on generated columns
     # above it, so a later filter such as "well-formed only" cannot copy the parse into itself and run it again.
-    once = F.struct(parsed.alias("_p"), _structure_ok(xml).alias("_s"))
-    staged = objects.select(*others, xml.alias("_xml"), F.inline(F.array(once)))
-    staged = staged.select(*others, "_xml", "_p", _well_formed(F.col("_p"), F.col("_s")).alias("_ok"))
+    staged = objects.select(*others, xml.alias("_xml"), F.explode(F.array(parsed)).alias("_row"))
+    staged = staged.select(*others, "_xml", "_row", F.get("_row.object", F.lit(0)).alias("_p"))
+    staged = staged.select(*others, "_xml", "_p", F.coalesce(_well_formed(F.col("_row"), F.col("_p")), F.lit(False)).alias("_ok"))
     ok = F.col("_ok")
     return staged.select(
         *others,

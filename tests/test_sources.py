@@ -85,3 +85,17 @@ def test_visit_csv_files_have_header_and_every_record(spark, data_root, single_f
         bodies.append(text[len(header) + 1:])
     # Records may hold line breaks inside quotes, so compare physical lines as multisets.
     assert sorted("".join(bodies).split("\n")) == sorted("".join(r + "\n" for r in records).split("\n"))
+
+
+def test_one_object_may_hold_comments_quoted_signs_and_other_elements(spark):
+    # Made-up rows: each is one object, or one with something beside it.
+    field = '<field name="a" type="T">{}</field>'.format
+    good = {"comment": '<!-- <x> --><object model="m" pk="1"><!-- > -->' + field("v") + "</object>",
+            "other": '<object model="m" pk="1">' + field("v") + "<note>x</note></object>",
+            "sign": '<object label="a>b" pk="1" model="m">' + field("v") + "</object>",
+            "cdata": '<object model="m" pk="1">' + field("<![CDATA[v]]>") + "</object>"}
+    bad = {"two": good["other"] * 2, "text": good["other"] + "x", "sibling": good["other"] + "<x/>", "cut": good["other"][:-3],
+           "keyless": '<object model="m"/>', "name": '<item model="m" pk="1"/>', "empty": "", "null": None}
+    df = ex.parse_objects(spark.createDataFrame(list((good | bad).items()), "case string, xml string"))
+    got = {r["case"]: r["fields"] and [f["value"] for f in r["fields"]] for r in df.collect()}
+    assert got == dict.fromkeys(good, ["v"]) | dict.fromkeys(bad)
