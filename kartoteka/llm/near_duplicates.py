@@ -148,11 +148,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     NULL, are linked with nothing. Repeated rows belong together like all equal texts.
 
     Equal sets count once: their least id stands for them all. The others' sets are sent only to the places where their group
-    meets others. Where more than ``BLOCK_SETS`` meet, each pair of blocks is a place of its own.
+    meets others; a group of several sets that meets no other is a place of its own, as its members can be similar too.
+    Where more than ``BLOCK_SETS`` meet, each pair of blocks is a place of its own.
     """
     prints = staged(prefixes(docs, False), "near-duplicates")
     classes = prints.where("n > 0").groupBy("n", "digest", "prefix_group").agg(F.min("doc_id").alias("first_id"))
-    places = staged(classes.join(meeting_places(docs), "prefix_group").select(F.col("first_id").alias("doc_id"), "place"), "near-duplicates")
+    met_others = meeting_places(docs)
+    alone = classes.groupBy("prefix_group").agg(F.count("*").alias("sets")).where("sets > 1").join(met_others, "prefix_group", "left_anti").select("prefix_group", F.col("prefix_group").alias("place"))
+    places = staged(classes.join(met_others.unionByName(alone), "prefix_group").select(F.col("first_id").alias("doc_id"), "place"), "near-duplicates")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
