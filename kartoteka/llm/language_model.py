@@ -1,8 +1,8 @@
 """Score documents with an n-gram model of their own collection, by stupid backoff.
 
-A word's score is how often it follows the word before it, as a share of that word's occurrences. Where the pair
-doesn't occur elsewhere, it is 0.4 times the word's own share of all words. A document's own occurrences never count,
-so that it is judged by the rest of the collection.
+A word's score is how often it follows the words before it, as a share of their occurrences. Where this n-gram doesn't
+occur elsewhere, it is 0.4 times the score after one word less, down to the word's own share of all words. A document's own
+occurrences never count, so that it is judged by the rest of the collection.
 
 The counts are tables partitioned by the n-grams' hashes. Documents are read in blocks; each block asks for the counts of its
 distinct n-grams, which a join by partition answers, and sums up the scores of its documents.
@@ -24,6 +24,8 @@ from kartoteka.llm.tables import staged
 from kartoteka.llm.textscan import BASE, LOWER, SpanHash, grouped_texts, mixed, word_spans
 
 BACKOFF = 0.4
+#: Words of the longest n-grams.
+ORDER = 3
 #: Words of a block. More words share more of their n-grams, fewer need less memory.
 BLOCK_WORDS = 1_500_000
 #: Distinct n-grams that one partition of the count tables gathers from all blocks, about.
@@ -72,33 +74,34 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def block_ngrams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct n-grams in order of hash and their counts; each word's number among them, and each pair's.
+def block_ngrams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A block's distinct n-grams in order of hash and their counts; for each length up to ``order``, each word's n-gram among them.
 
-    The pair of a word is the one that it ends. The first word of a document has none, given as -1.
+    The n-gram of a word is the one that it ends. Words with too few before them in their document have none, given as -1.
     """
-    single = mixed(vocabulary + np.uint64(1))
-    has_pair = np.ones(len(words), bool)
-    firsts = np.cumsum(lengths) - lengths
-    has_pair[firsts[lengths > 0]] = False
-    at = np.flatnonzero(has_pair)
-    pairs, of_pair = np.unique(words[at - 1].astype(np.uint64) << np.uint64(32) | words[at], return_inverse=True)
-    double = mixed(vocabulary[pairs >> np.uint64(32)] * BASE + vocabulary[pairs & np.uint64(0xFFFFFFFF)])
-    grams = np.concatenate([single, double])
-    order = np.argsort(grams)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    counts = np.concatenate([np.bincount(words, minlength=len(single)), np.bincount(of_pair, minlength=len(double))])[order]
-    pair_of = np.full(len(words), -1)
-    pair_of[at] = place[len(single) + of_pair]
-    return grams[order], counts, place[words], pair_of
+    position = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    hashes, counts, numbers = [mixed(vocabulary + np.uint64(1))], [np.bincount(words, minlength=len(vocabulary))], [words.astype(np.int64)]
+    for n in range(1, order):
+        at = np.flatnonzero(position >= n)
+        found, which = np.unique(numbers[-1][at - 1].astype(np.uint64) << np.uint64(32) | words[at], return_inverse=True)
+        hashes.append(mixed(hashes[-1][found >> np.uint64(32)] * BASE + vocabulary[found & np.uint64(0xFFFFFFFF)]))
+        counts.append(np.bincount(which, minlength=len(found)))
+        numbers.append(np.full(len(words), -1))
+        numbers[-1][at] = which
+    grams = np.concatenate(hashes)
+    by_hash = np.argsort(grams)
+    place = np.empty(len(by_hash) + 1, np.int64)
+    place[by_hash] = np.arange(len(by_hash))
+    place[-1] = -1
+    firsts = np.cumsum([0, *map(len, hashes)])
+    return grams[by_hash], np.concatenate(counts)[by_hash], [place[np.where(own < 0, -1, own + first)] for own, first in zip(numbers, firsts, strict=False)]
 
 
 def read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpacked(row["words"], np.uint32), np.cumsum(unpacked(row["vocabulary"], np.uint64), dtype=np.uint64), np.array(row["lengths"], np.int64)
 
 
-def requests(blocks: DataFrame, partitions: int) -> DataFrame:
+def requests(blocks: DataFrame, partitions: int, order: int) -> DataFrame:
     """What each block asks of each partition: its n-grams whose hashes lie there, with its own counts."""
     schema = T.StructType([T.StructField("partition", T.LongType()), T.StructField("block", T.StringType()), T.StructField("grams", T.BinaryType()), T.StructField("counts", T.BinaryType())])
 
@@ -106,7 +109,7 @@ def requests(blocks: DataFrame, partitions: int) -> DataFrame:
         borders = np.array([(k << 64) // partitions for k in range(1, partitions)], np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                grams, counts, _, _ = block_ngrams(*read_block(row))
+                grams, counts, _ = block_ngrams(*read_block(row), order)
                 cuts = [0, *np.searchsorted(grams, borders).tolist(), len(grams)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     if a < b:
@@ -130,12 +133,12 @@ def collection_counts(asked: DataFrame) -> DataFrame:
     return asked.groupBy("partition").applyInArrow(answer, "partition long, block string, totals binary")
 
 
-def scorer(n_total: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def scorer(n_total: int, names: list[str], order: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Sum up the log scores of each document in a block, given the collection's counts of the block's n-grams."""
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         words, vocabulary, lengths = read_block(blocks.to_pylist()[0])
-        _, _, single, double = block_ngrams(words, vocabulary, lengths)
+        _, _, numbers = block_ngrams(words, vocabulary, lengths, order)
         parts = answers.sort_by("partition")["totals"]
         totals = np.concatenate([np.zeros(0, np.uint64), *(unpacked(p.as_py(), np.uint64) for p in parts)]).astype(np.int64)
         doc = np.repeat(np.arange(len(lengths)), lengths)
@@ -145,31 +148,32 @@ def scorer(n_total: int, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.
             _, which, own = np.unique(doc * (len(totals) + 1) + gram, return_inverse=True, return_counts=True)
             return np.where(gram < 0, 0, totals[gram] - own[which]) if len(gram) else gram
 
-        alone, pair = elsewhere(single), elsewhere(double)
-        before = np.concatenate([alone[:1], alone[:-1]])
-        others = np.maximum(n_total - lengths, 1)[doc]
-        backed_off = BACKOFF * np.maximum(alone, BACKOFF) / others
-        value = np.log(np.where(double < 0, backed_off / BACKOFF, np.where(pair > 0, pair / np.maximum(before, 1), backed_off)))
-        sums = np.bincount(doc, weights=value, minlength=len(lengths))
+        known = [elsewhere(gram) for gram in numbers]
+        value = np.maximum(known[0], BACKOFF) / np.maximum(n_total - lengths, 1)[doc]
+        for gram, shorter, longer in zip(numbers[1:], known, known[1:], strict=False):
+            before = np.concatenate([shorter[:1], shorter[:-1]])
+            value = np.where(gram < 0, value, np.where(longer > 0, longer / np.maximum(before, 1), BACKOFF * value))
+        sums = np.bincount(doc, weights=np.log(value), minlength=len(lengths))
         ids = blocks["doc_ids"].combine_chunks().flatten()
         mean = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
-        return pa.table([ids, pa.array(lengths), pa.array(np.bincount(doc, weights=pair > 0, minlength=len(lengths)).astype(np.int64)), pa.array(sums), mean], names=names)
+        return pa.table([ids, pa.array(lengths), pa.array(np.bincount(doc, weights=known[1] > 0, minlength=len(lengths)).astype(np.int64)), pa.array(sums), mean], names=names)
 
     return score
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_known_pairs``, ``log_score`` and ``mean_log_score`` for every row.
 
     ``log_score`` is the sum of the natural logs of the words' scores, ``mean_log_score`` its share for each word. Words are
     compared in lower case. A word that no other document has counts as 0.4 occurrences. Texts without words, and
-    NULL, have a sum of 0 and no mean. Repeated rows count as different documents.
+    NULL, have a sum of 0 and no mean. Repeated rows count as different documents. ``order``, 2 or more, is the number of words
+    of the longest n-grams.
     """
     blocks = staged(word_blocks(docs), "language-model")
     n_total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    answers = collection_counts(requests(blocks, 1 + n_total // PARTITION_GRAMS))
+    answers = collection_counts(requests(blocks, 1 + (order - 1) * n_total // PARTITION_GRAMS, order))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("n_known_pairs", T.LongType()), T.StructField("log_score", T.DoubleType()), T.StructField("mean_log_score", T.DoubleType())])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scorer(n_total, schema.names), schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scorer(n_total, schema.names, order), schema)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
