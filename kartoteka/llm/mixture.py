@@ -50,7 +50,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     targets = source_targets(totals.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most)
     before_slice = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
     places = totals.withColumn("before_slice", before_slice).alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select("p.source", "p.slice", "before_slice", "source_size", "target")
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size")
+    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("before", F.sum("size").over(within) - F.col("size")).alias("d").join(
         places.alias("p"), (F.col("d.slice") == F.col("p.slice")) & F.col("d.source").eqNullSafe(F.col("p.source")))
     budget = F.round("target").cast("long")
