@@ -1,8 +1,9 @@
 """Find benchmark items inside documents.
 
-A window of a document as long as an item gets a SimHash fingerprint of its word shingles. Items whose fingerprints are within a
-radius are found through an index of blocks: a fingerprint of 64 bits is cut into one block more than the radius, so two within
-the radius agree in at least one block. Each candidate's exact weighted-shingle similarity then decides.
+An exact index of all items' word shingles finds the items that a document can hold. Each window of the document that is as long as
+such an item and lies around shared shingles gets a SimHash fingerprint, which must be within a radius of the item's. The exact
+weighted-shingle similarity then decides. The blocks of the fingerprints find no candidates: two fingerprints within the radius
+always agree in one block at least.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def fingerprint(sums: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """A lot of items: their shingles with weights, and a table for every block of their fingerprints."""
+    """A lot of items: their shingles with weights, the index from shingles to items, and their fingerprints."""
 
     ids: list
     shingles: list[np.ndarray]
