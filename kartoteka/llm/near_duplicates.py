@@ -183,9 +183,14 @@ def with_sets(rows: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id. Rows without an id stay."""
-    first = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the least id. Rows without an id stay.
+
+    Of rows that repeat an id and its text, one stays. Different texts under one id all stay.
+    """
+    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("repeat_of_row", repeat)
+    return kept.where("doc_id IS NULL OR repeat_of_row = 1").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
