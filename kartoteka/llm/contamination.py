@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from kartoteka.llm.tables import map_batches
-from kartoteka.llm.textscan import LOWER, SpanHash, grouped_texts, shingle_hashes, word_spans
+from kartoteka.llm.textscan import LOWER, grouped_texts, shingle_hashes, word_hashes, word_spans
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -37,7 +37,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Shingle hashes and each row's first one; starts and ends of the words and each row's first one."""
     data = LOWER[data]
     starts, ends, rows = word_spans(data, offsets, APART)
-    return *shingle_hashes(SpanHash(data)(starts, ends), rows, SHINGLE), starts, ends, rows
+    return *shingle_hashes(word_hashes(data, starts, ends), rows, SHINGLE), starts, ends, rows
 
 
 def signs(hashes: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kartoteka.llm.tables import staged
-from kartoteka.llm.textscan import BASE, LOWER, SpanHash, grouped_texts, mixed, word_spans
+from kartoteka.llm.textscan import BASE, LOWER, grouped_texts, mixed, word_hashes, word_spans
 
 BACKOFF = 0.4
 #: Words of the longest n-grams.
@@ -64,7 +64,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 starts, ends, rows = word_spans(data, texts.offsets)
                 ids.append(batch["doc_id"].slice(texts.first, texts.last - texts.first))
                 lengths.append(np.diff(rows))
-                hashes.append(SpanHash(data)(starts, ends))
+                hashes.append(word_hashes(data, starts, ends))
                 if sum(map(len, hashes)) >= BLOCK_WORDS:
                     yield block(ids, lengths, hashes)
                     ids, lengths, hashes = [], [], []

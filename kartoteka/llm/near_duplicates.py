@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from kartoteka.llm.components import connected_components
 from kartoteka.llm.tables import map_batches, staged
-from kartoteka.llm.textscan import LOWER, SpanHash, grouped_texts, shingle_hashes, word_spans
+from kartoteka.llm.textscan import LOWER, grouped_texts, shingle_hashes, word_hashes, word_spans
 
 SHINGLE = 5
 #: The least similarity, in hundredths.
@@ -36,7 +36,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     for texts in grouped_texts(column):
         data = LOWER[texts.data]
         starts, ends, rows = word_spans(data, texts.offsets)
-        hashes, first = shingle_hashes(SpanHash(data)(starts, ends), rows, SHINGLE)
+        hashes, first = shingle_hashes(word_hashes(data, starts, ends), rows, SHINGLE)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             yield np.unique(hashes[a:b])
 

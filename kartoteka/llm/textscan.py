@@ -1,12 +1,14 @@
 """Vectorised scanning of text columns inside Arrow tasks: words, shingles and fingerprints of byte spans.
 
 Texts are read as UTF-8 bytes. A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return. Fingerprints are 64-bit: a polynomial over the bytes followed by a mixing step, so equal
-spans always have equal fingerprints and different ones collide with a chance of about 2**-64 for each pair.
+feed and carriage return. Fingerprints are 64-bit, so equal spans always have equal ones and different spans collide with a chance of
+about 2**-64 for each pair. Words of any length are mixed piece by piece. The polynomial of ``SpanHash`` gives any span's fingerprint at once, but is
+only for spans of up to some hundred bytes: modulo 2**64, longer ones can be made to cancel out.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,6 +18,9 @@ import pyarrow as pa
 #: Texts are scanned in groups of about this many bytes, so that a task's memory does not follow the batch size.
 GROUP_BYTES = 2 << 20
 
+#: Longer words are digested one by one.
+LONG_WORD = 256
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACES = np.zeros(256, bool)
@@ -54,6 +59,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of words, eight bytes at a time for all words that are long enough; the few very long ones are digested on their own."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    lengths = ends - starts
+    out = mixed(lengths.astype(np.uint64) + BASE)
+    left = np.flatnonzero((lengths > 0) & (lengths <= LONG_WORD))
+    for done in range(0, LONG_WORD, 8):
+        if not len(left):
+            break
+        rest = lengths[left] - done
+        unused = (8 * np.maximum(8 - rest, 0)).astype(np.uint64)
+        out[left] = mixed(out[left] ^ (eights[starts[left] + done] << unused))
+        left = left[rest > 8]
+    for k in np.flatnonzero(lengths > LONG_WORD).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k]: ends[k]], digest_size=8).digest())
+    return out
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
