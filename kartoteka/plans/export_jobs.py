@@ -14,6 +14,7 @@ from ..functions.text import not_blank, strip_ws
 from ..operators.validation import WARNING
 from ..session import run_folder
 from ..sources import export as ex
+from ..sources.export_files import read_export_files
 from ..sources.sinks import write_issues, write_json_lines, write_table
 from ..sources.staged import read_table, scan_staged_files
 
@@ -47,7 +48,7 @@ def export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_file_records(spark: SparkSession, path: str) -> DataFrame:
     """Read one large export file, or several, into records: parsed in parallel, written as a table and returned from it."""
-    records = ingest(ex.read_export_files(spark, path))
+    records = ingest(read_export_files(spark, path))
     back = spark.read.parquet(write_table(records, f"{run_folder(spark, 'file-records')}/records"))
     return ex.well_formed(back).select("model", "pk", "fields")
 
@@ -108,9 +109,7 @@ def json_lines(records: DataFrame) -> DataFrame:
     Values are strings, null for ``<None></None>`` and arrays of key strings for many-to-many fields; a name
     repeated in one object keeps its last value.
     """
-    fields = F.col("fields")
-    last = F.filter(fields, lambda f, i: ~F.exists(F.slice(fields, i + 2, F.size(fields) + 1),
-                                                   lambda g: g["name"] == f["name"]) & f["name"].isNotNull())
+    last = ex.last_named_fields(F.col("fields"))
     as_variant = F.transform(last, lambda f: F.when(f["refs"].isNotNull(), f["refs"].cast("variant"))
                              .otherwise(f["value"].cast("variant")))
     doc = F.struct("model", "pk", F.map_from_arrays(F.transform(last, lambda f: f["name"]), as_variant)
@@ -138,25 +137,39 @@ def staged_records(records: DataFrame, models: list[str] | None = None) -> DataF
     return latest.select("model", "pk", "object_id", ex.last_field_map(F.col("fields")).alias("values"))
 
 
-def column_name(field: str) -> str:
-    """The column of a field in its model's table. Fields named like the table's own key columns get a prefix."""
-    return f"field_{field}" if field.lower() in ("pk", "object_id") else field
+def column_names(fields: list[str]) -> dict[str, str]:
+    """The columns of a model's fields in its table.
+
+    Fields named like the table's own key columns get a prefix. Of names that differ in case only, which a table can't hold together, all but
+    the first get a number.
+    """
+    columns, taken = {}, {"pk", "object_id"}
+    for field in fields:
+        name = base = f"field_{field}" if field.lower() in ("pk", "object_id") else field
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        columns[field] = name
+    return columns
 
 
 def write_model_tables(spark: SparkSession, staged: DataFrame, path: str) -> dict[str, str]:
     """Write the staged records partitioned by model, then one wide table per model.
 
     A model's table has ``pk``, ``object_id`` and one string column per field name seen in that model, NULL
-    where an object lacks the field (``field_pk`` and ``field_object_id`` for fields of these names). Each per-model write reads only its own partition.
+    where an object lacks the field; ``column_names`` says how it is named. Each per-model write reads only its own partition.
     """
     records_path = write_table(staged, f"{path}/records", partition_by=["model"])
-    staged_back = spark.read.parquet(records_path)
+    # Without the schema, models with numbers for names would come back as numbers.
+    staged_back = spark.read.schema(staged.schema).parquet(records_path)
     names = (staged_back.select("model", F.explode(F.map_keys("values")).alias("name")).distinct()
              .groupBy("model").agg(F.sort_array(F.collect_list("name")).alias("names")))
 
     def write_model(row) -> tuple[str, str]:
         model_rows = staged_back.where(F.col("model") == row["model"])
-        cols = [F.col("pk"), F.col("object_id")] + [F.col("values")[n].alias(column_name(n)) for n in row["names"]]
+        cols = [F.col("pk"), F.col("object_id")] + [F.col("values")[n].alias(c) for n, c in column_names(row["names"]).items()]
         return row["model"], write_table(model_rows.select(*cols), f"{path}/tables/{row['model']}")
 
     # One small job per model, bounded by the number of models; they are submitted together so that the
@@ -168,8 +181,9 @@ def write_model_tables(spark: SparkSession, staged: DataFrame, path: str) -> dic
 def export_stage_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every model as its own table; the result is the staged records as written."""
     folder = run_folder(spark, "staged")
-    write_model_tables(spark, staged_records(ex.read_records(spark, tables_dir)), folder)
-    return spark.read.parquet(f"{folder}/records").select("model", "pk", "object_id", "values")
+    staged = staged_records(ex.read_records(spark, tables_dir))
+    write_model_tables(spark, staged, folder)
+    return spark.read.schema(staged.schema).parquet(f"{folder}/records").select("model", "pk", "object_id", "values")
 
 
 def dangling_references(records: DataFrame) -> DataFrame:

@@ -48,6 +48,17 @@ def _well_formed(row: Column, parsed: Column) -> Column:
     return row["_corrupt_record"].isNull() & alone & parsed["_model"].isNotNull() & parsed["_pk"].isNotNull()
 
 
+# White space written as character references: tab, line feed, carriage return and space.
+_SPACES = {r"\t": "(?:0*9|[xX]0*9)", r"\n": "(?:0*10|[xX]0*[aA])", r"\r": "(?:0*13|[xX]0*[dD])", " ": "(?:0*32|[xX]0*20)"}
+_SPACE_REFERENCE = f"&#(?:{'|'.join(_SPACES.values())});"
+
+
+def _decoded_spaces(text: str) -> str:
+    for space, number in _SPACES.items():
+        text = f"regexp_replace({text}, r'&#{number};', '{space}')"
+    return text
+
+
 # The canonical field list from the parsed ``field`` array of ``_p`` and the raw field texts ``_inner``, as one
 # SQL higher-order function. The raw texts are extracted only for a field that from_xml reports as empty, which
 # is rare, instead of for every row. A many-to-many field (rel ManyToManyRel, or nested objects) has no value and lists
@@ -61,8 +72,8 @@ coalesce(transform(_p.field, (f, i) -> named_struct(
                   ELSE coalesce(f._VALUE,
                                 CASE WHEN f._VALUE IS NULL AND f.None IS NULL AND f.object IS NULL
                                           AND get(regexp_extract_all(_xml, r'{_FIELD_INNER}', 1), i)
-                                              RLIKE r'\A\s+\z'
-                                     THEN get(regexp_extract_all(_xml, r'{_FIELD_INNER}', 1), i) END,
+                                              RLIKE r'\A(?:\s|{_SPACE_REFERENCE})+\z'
+                                     THEN {_decoded_spaces(f"get(regexp_extract_all(_xml, r'{_FIELD_INNER}', 1), i)")} END,
                                 '') END,
     'is_null', f.None IS NOT NULL AND NOT coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false),
     'refs', CASE WHEN coalesce(f._rel = '{MANY_TO_MANY}' OR f.object IS NOT NULL, false)
@@ -119,32 +130,6 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col("corrupt").isNull())
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Split raw export XML files into one row per top-level object, in parallel across file splits.
-
-    Files are read as text with ``<object model=`` as the record delimiter, so a multi-gigabyte file is cut
-    into many tasks; nested many-to-many ``<object pk=..>`` elements carry no ``model`` attribute and are not
-    cut. The file preamble is dropped and the closing root tag removed. ``object_id`` increases with the
-    position in the file. This needs uncompressed UTF-8 with ``model`` as the first attribute of an
-    object; a file with another order fails with an error that says so.
-    """
-    delimiter = "<object model="
-    raw = spark.read.option("lineSep", delimiter).text(path)
-    pieces = raw.select(F.input_file_name().alias("source_file"), F.col("value"),
-                        F.monotonically_increasing_id().alias("object_id"))
-    closing = "</django-objects>"
-    # Only the last piece of a file holds the closing root tag; the cheap test spares the regex elsewhere.
-    body = F.when(F.col("value").contains(closing),
-                  F.regexp_replace(F.col("value"), r"(?s)\s*</django-objects>\s*\z", "")).otherwise(F.col("value"))
-    # An object that names its model later would stay hidden inside the piece before it.
-    hidden = F.col("value").contains("<object") & F.col("value").rlike(r"<object\s[^<>]*\bmodel\s*=")
-    message = F.lit("an object of the export doesn't have model as its first attribute")
-    begins = F.col("value").startswith('"') | F.col("value").startswith("'")
-    return (pieces.where(F.when(hidden, F.raise_error(message).cast("boolean")).otherwise(begins))
-            .select("object_id", F.regexp_extract("source_file", r"[^/]*\z", 0).alias("source_file"),
-                    F.concat(F.lit(delimiter), body).alias("xml")))
-
-
 def field_value_text(field: Column) -> Column:
     """A field's value as one text: its value, or for many-to-many fields the nested keys joined by ','."""
     return F.when(field["refs"].isNotNull(), F.array_join(field["refs"], ",")).otherwise(field["value"])
@@ -160,11 +145,15 @@ def cells(records: DataFrame) -> DataFrame:
                     F.col("f.is_null").alias("is_null"), F.col("f.refs").alias("refs")))
 
 
+def last_named_fields(fields: Column) -> Column:
+    """The fields that have a name, the last one of each name."""
+    named = F.filter(fields, lambda f: f["name"].isNotNull())
+    return F.filter(named, lambda f, i: ~F.exists(F.slice(named, i + 2, F.size(named) + 1), lambda g: g["name"] == f["name"]))
+
+
 def last_field_map(fields: Column) -> Column:
     """Map of field name to value text; a name repeated in one object keeps its last occurrence."""
-    last = F.filter(fields, lambda f, i: ~F.exists(F.slice(fields, i + 2, F.size(fields) + 1),
-                                                   lambda g: g["name"] == f["name"]))
-    named = F.filter(last, lambda f: f["name"].isNotNull())
+    named = last_named_fields(fields)
     return F.map_from_arrays(F.transform(named, lambda f: f["name"]), F.transform(named, field_value_text))
 
 

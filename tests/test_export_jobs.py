@@ -209,10 +209,29 @@ def test_fields_named_like_key_columns_are_kept(spark, tmp_path):
     assert (row["pk"], row["object_id"], row["field_pk"], row["field_object_id"]) == ("1", 7, "5", "77")
 
 
-def test_export_with_another_attribute_order_is_refused(spark, tmp_path):
-    (tmp_path / "e.xml").write_text('<django-objects><object pk="1" model="a.b"></object><object pk="2" model="a.b"></object></django-objects>')
-    with pytest.raises(Exception, match="first attribute"):
-        ex.read_export_files(spark, str(tmp_path / "e.xml")).collect()
+# Made-up objects: fields without a name before, between and after others, names that differ in case only, a model with a number for a name, and
+# values that are white space written as references.
+ODD_FIELDS = [
+    (1, "f", '<object model="a.b" pk="1"><field>none</field><field name="x">1</field><field name="a">low</field><field name="A">up</field><field>two</field><field name="x">2</field></object>'),
+    (2, "f", '<object model="12" pk="2"><field name="s">&#10;</field><field name="t">&#x0A;&#32;&#9;</field><field name="u"> &#13;</field><field name="v"></field></object>'),
+]
+
+
+def test_no_field_is_lost_in_staged_tables_and_json(spark, tmp_path):
+    records = ex.parse_objects(spark.createDataFrame(ODD_FIELDS, "object_id bigint, source_file string, xml string"))
+    expected = [{"x": "2", "a": "low", "A": "up"}, {"s": "\n", "t": "\n \t", "u": " \r", "v": ""}]
+    staged = ej.staged_records(records)
+    assert [r["values"] for r in staged.orderBy("object_id").collect()] == expected
+    assert [json.loads(r["json"])["fields"] for r in ej.json_lines(records).orderBy("object_id").collect()] == expected
+    tables = ej.write_model_tables(spark, staged, str(tmp_path / "out"))
+    assert set(tables) == {"a.b", "12"}
+    assert spark.read.parquet(tables["a.b"]).first().asDict() == {"pk": "1", "object_id": 1, "A": "up", "a_2": "low", "x": "2"}
+
+
+def test_fields_without_a_name_are_profiled(spark):
+    cells = pr.profile_cells(ex.parse_objects(spark.createDataFrame(ODD_FIELDS, "object_id bigint, source_file string, xml string")))
+    assert {(r["model"], r["name"]): r["samples"] for r in pr.samples(cells).collect()}["a.b", None] == ["none", "two"]
+    assert {(r["model"], r["name"]): r["distinct_estimate"] for r in pr.distinct_estimates(cells).collect()}["a.b", None] == 2
 
 
 def test_dangling_references(both):

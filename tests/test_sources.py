@@ -11,6 +11,7 @@ import pytest
 
 from kartoteka.plans import export_jobs as ej
 from kartoteka.sources import export as ex
+from kartoteka.sources.export_files import read_export_files
 from kartoteka.sources.staged import read_staged_text
 
 
@@ -29,21 +30,53 @@ def export_file(data_root, tmp_path_factory):
     return path, rows
 
 
-@pytest.mark.parametrize("split_bytes", [2048, 65536, 1 << 27])
+@pytest.mark.parametrize("split_bytes", [700, 65536, 1 << 27])
 def test_export_file_splits_give_every_object_once(spark, export_file, split_bytes):
     path, rows = export_file
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     try:
-        objects = ex.read_export_files(spark, path)
+        objects = read_export_files(spark, path)
         got = objects.orderBy("object_id").select("xml").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r["xml"].strip() for r in got] == [r["xml"].strip() for r in rows]
 
 
+# Made-up exports: keys in any order, quoted signs, nested and self-closed objects, elements that only begin alike, and objects that are longer
+# than a split.
+ODD_EXPORT = """\ufeff<?xml version="1.0"?>
+<objects><object pk='1' model="a.b"><field name="n">x</field></object>
+  <object
+     model="a.b" pk="/>"/><objective kind="none"/>
+  <!-- </object> --><object extra="<object>" pk="3" model="a.b"><field name="m" rel="ManyToManyRel"><object pk="7"/><object pk="8"></object></field></object >
+  <object model="a.b" pk="4"><field name="m" rel="ManyToManyRel">{keys}</field><field name="n">{text}</field></object><object pk="5" model="c"></object></objects>
+""".replace('extra="<object>"', 'extra="&lt;object>"').format(keys="".join(f'<object pk="{k}"></object>' for k in range(60)), text="word " * 100)
+
+
+@pytest.mark.parametrize("split_bytes", [40, 101, 300, 1 << 20])
+def test_objects_of_odd_files_are_cut_alike_in_all_splits(spark, tmp_path, split_bytes):
+    for name in ("a.xml", "b.xml"):
+        (tmp_path / name).write_text(ODD_EXPORT, encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = ex.parse_objects(read_export_files(spark, str(tmp_path))).orderBy("object_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r["source_file"], r["model"], r["pk"]) for r in got] == [
+        (f, m, k) for f in ("a.xml", "b.xml") for m, k in (("a.b", "1"), ("a.b", "/>"), ("a.b", "3"), ("a.b", "4"), ("c", "5"))]
+    assert got[2]["fields"][0]["refs"] == ["7", "8"]
+    assert got[3]["fields"][0]["refs"] == [str(k) for k in range(60)] and got[3]["fields"][1]["value"] == "word " * 100
+
+
+def test_a_file_that_is_cut_short_is_named(spark, tmp_path):
+    (tmp_path / "short.xml").write_text('<objects><object model="a.b" pk="1"><field name="n">x</field>')
+    with pytest.raises(Exception, match="short.xml is not well-formed"):
+        read_export_files(spark, str(tmp_path / "short.xml")).collect()
+
+
 def test_export_file_records_equal_table_records(spark, export_file, data_root):
     path, _ = export_file
-    from_file = ej.ingest(ex.read_export_files(spark, path)).where("corrupt IS NULL")
+    from_file = ej.ingest(read_export_files(spark, path)).where("corrupt IS NULL")
     from_table = ej.ingest(ex.read_export_objects(spark, f"{data_root}/sf0.01")).where("corrupt IS NULL")
     key = ["model", "pk", "fields"]
     assert sorted(map(str, from_file.select(*key).collect())) == sorted(map(str, from_table.select(*key).collect()))
