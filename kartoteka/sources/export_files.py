@@ -1,25 +1,16 @@
 """Cutting whole XML export files into their objects, in parallel and whatever the order of attributes.
 
-A file is read in splits, as pieces that each begin after an ``<object``. Pieces may be objects of the export, keys nested in a field, or
-elements that only begin alike, so the tags decide:
-
-1. Each split adds up how many objects its pieces open and close. A running sum over the splits of a file tells how deep in objects each split starts.
-2. A piece that opens an object at depth 0 begins an object of the export. It takes all pieces up to the next one with it.
-3. An object that crosses splits comes in parts, two for each split at most, which are put together.
-
-Only the parts of step 3 and one row for each split are shuffled, not the text.
+Files are cut after each ``<object``. Such a piece may be an object of the export, a key nested in a field, or an element that only begins alike, so
+objects that are still open decide which pieces begin one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .splits import file_pieces, joined_records
+
 DELIMITER = "<object"
 # What follows the delimiter where it begins an object: attributes, or the end of the tag.
 OPENS = r"\A(?:\s+[^\s<]|/?>)"
@@ -28,87 +19,6 @@ CLOSED_TAG = r"""\A(?:[^<>"'/]|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
 CLOSES = r"</object\s*>"
 ASIDE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 
-CUT_SCHEMA = "file string, object_id bigint, split bigint, begins boolean, ends boolean, xml string"
-
-
-def file_pieces(text: DataFrame) -> DataFrame:
-    """``file``, ``block`` (where the split starts) and ``value`` of each piece of files read as text with the delimiter between lines."""
-    return text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
-
-
-def _with_steps(pieces: DataFrame) -> DataFrame:
-    """Add ``opens`` and ``step``, the number of objects that a piece opens less those that it closes."""
-    tags = F.when(F.col("value").contains("<!"), F.regexp_replace("value", ASIDE, "")).otherwise(F.col("value"))
-    opens = F.col("_tags").rlike(OPENS)
-    closed = (opens & F.col("_tags").rlike(CLOSED_TAG)).cast("int") + F.regexp_count("_tags", F.lit(CLOSES))
-    return pieces.withColumn("_tags", tags).withColumn("opens", opens).withColumn("step", opens.cast("int") - closed).drop("_tags")
-
-
-def _split_starts(pieces: DataFrame) -> DataFrame:
-    """For each split: how deep in objects it starts (``depth``), how many pieces lie before it (``split``), and how deep its file ends (``open``)."""
-    totals = pieces.groupBy("file", "block").agg(F.sum("step").alias("step"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each split, so all of them fit into one task and into a broadcast.
-    all_earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("file", "block", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("depth"),
-                         F.coalesce(F.sum("n").over(all_earlier), F.lit(0)).alias("split"), F.sum("step").over(Window.partitionBy("file")).alias("open"))
-
-
-class _SplitCutter:
-    """Gathers the pieces of one split, in order, into objects and parts of objects."""
-
-    def __init__(self, file: str, split: int, depth: int):
-        self.file, self.split, self.depth, self.at = file, split, depth, split
-        # Text at depth 0 before the first object belongs to none.
-        self.inside, self.begins, self.object_id, self.held = depth > 0, False, None, []
-
-    def rest(self) -> list[tuple]:
-        """The object or part that the pieces held so far make up."""
-        if not self.inside or not self.held:
-            return []
-        return [(self.file, self.object_id, self.split, self.begins, self.depth == 0, DELIMITER.join(self.held))]
-
-    def add(self, values: pa.Array, opens: np.ndarray, steps: np.ndarray) -> Iterator[pa.RecordBatch]:
-        after = self.depth + np.cumsum(steps)
-        first = np.flatnonzero(opens & (after - steps == 0))
-        if not len(first):
-            self.held += values.to_pylist()
-        else:
-            self.held += values.slice(0, first[0]).to_pylist()
-            self.depth = 0
-            yield _cut_rows(self.rest())
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), values), DELIMITER)
-            n = len(joined)
-            yield pa.RecordBatch.from_arrays([pa.array([self.file] * n), pa.array(self.at + first[:-1], pa.int64()), pa.array([self.split] * n, pa.int64()), pa.array([True] * n), pa.array([True] * n), joined.cast(pa.string())], schema=_ARROW)
-            self.inside, self.begins, self.object_id, self.held = True, True, int(self.at + first[-1]), values.slice(first[-1]).to_pylist()
-        self.depth, self.at = int(after[-1]), self.at + len(values)
-
-
-_NAMES = [c.split(" ")[0] for c in CUT_SCHEMA.split(", ")]
-_ARROW = pa.schema(list(zip(_NAMES, [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.string()], strict=True)))
-
-
-def _cut_rows(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_NAMES, r, strict=True)) for r in rows], schema=_ARROW)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cutter = None
-    for batch in batches:
-        splits = batch["split"].to_numpy()
-        borders = [*np.flatnonzero(np.diff(splits, prepend=-1)).tolist(), len(batch)]
-        for a, b in zip(borders, borders[1:], strict=False):
-            if cutter is None or cutter.split != splits[a]:
-                if cutter:
-                    yield _cut_rows(cutter.rest())
-                if batch["open"][a].as_py():
-                    raise ValueError(f"{batch['file'][a]} is not well-formed: {batch['open'][a]} more objects are opened than closed")
-                cutter = _SplitCutter(batch["file"][a].as_py(), int(splits[a]), batch["depth"][a].as_py())
-            own = batch.slice(a, b - a)
-            yield from cutter.add(own["value"], own["opens"].to_numpy(zero_copy_only=False), own["step"].to_numpy())
-    if cutter:
-        yield _cut_rows(cutter.rest())
-
 
 def cut_objects(pieces: DataFrame) -> DataFrame:
     """One row for each object directly below a file's root: ``object_id``, ``source_file`` and ``xml``.
@@ -116,18 +26,15 @@ def cut_objects(pieces: DataFrame) -> DataFrame:
     ``object_id`` rises with the position in the file. A file that opens more objects than it closes, or the other way round, ends
     the job with an error that names it. Comments and CDATA may hold ``</object>``, but not ``<object``.
     """
-    steps = _with_steps(pieces)
-    cut = steps.join(F.broadcast(_split_starts(steps)), ["file", "block"]).select("file", "value", "opens", "step", "depth", "split", "open").mapInArrow(_cut, CUT_SCHEMA)
-    whole = F.col("begins") & F.col("ends")
-    number = F.sum(F.col("begins").cast("int")).over(Window.partitionBy("file").orderBy("split", "begins"))
-    parts = cut.where(~whole).withColumn("number", number).groupBy("file", "number")
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("split", "xml"))), lambda part: part["xml"]), DELIMITER)
-    joined = parts.agg(F.min("object_id").alias("object_id"), text.alias("xml"))
-    objects = cut.where(whole).select("file", "object_id", "xml").unionByName(joined.select("file", "object_id", "xml"))
+    tags = F.when(F.col("value").contains("<!"), F.regexp_replace("value", ASIDE, "")).otherwise(F.col("value"))
+    opens = F.col("tags").rlike(OPENS)
+    closed = (opens & F.col("tags").rlike(CLOSED_TAG)).cast("int") + F.regexp_count("tags", F.lit(CLOSES))
+    steps = pieces.withColumn("tags", tags).withColumn("opens", opens).withColumn("step", opens.cast("int") - closed).drop("tags")
+    objects = joined_records(steps, DELIMITER, "it doesn't close as many objects as it opens")
     # What stands between this object and the next one goes. A comment there may hold a closing tag too.
-    ends = F.when(F.col("xml").contains("-->"), F.regexp_extract("xml", rf"(?s)\A.*{CLOSES}(?!(?:(?!<!--).)*-->)", 0)).otherwise(F.regexp_extract("xml", rf"(?s)\A.*{CLOSES}", 0))
-    own = F.when(F.col("xml").rlike(CLOSED_TAG), F.regexp_extract("xml", CLOSED_TAG, 0)).otherwise(ends)
-    return objects.select("object_id", F.regexp_extract("file", r"[^/]*\z", 0).alias("source_file"), F.concat(F.lit(DELIMITER), own).alias("xml"))
+    ends = F.when(F.col("text").contains("-->"), F.regexp_extract("text", rf"(?s)\A.*{CLOSES}(?!(?:(?!<!--).)*-->)", 0)).otherwise(F.regexp_extract("text", rf"(?s)\A.*{CLOSES}", 0))
+    own = F.when(F.col("text").rlike(CLOSED_TAG), F.regexp_extract("text", CLOSED_TAG, 0)).otherwise(ends)
+    return objects.select(F.col("position").alias("object_id"), F.regexp_extract("file", r"[^/]*\z", 0).alias("source_file"), F.concat(F.lit(DELIMITER), own).alias("xml"))
 
 
 def read_export_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

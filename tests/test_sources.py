@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import json
 import os
@@ -12,7 +13,7 @@ import pytest
 from kartoteka.plans import export_jobs as ej
 from kartoteka.sources import export as ex
 from kartoteka.sources.export_files import read_export_files
-from kartoteka.sources.staged import read_staged_text
+from kartoteka.sources.staged import read_staged_files, scan_staged_files
 
 
 @pytest.fixture(scope="module")
@@ -82,14 +83,42 @@ def test_export_file_records_equal_table_records(spark, export_file, data_root):
     assert sorted(map(str, from_file.select(*key).collect())) == sorted(map(str, from_table.select(*key).collect()))
 
 
-def test_staged_text_reads_named_columns(spark, tmp_path):
-    path = tmp_path / "gabinet.visit.txt"
-    # Made-up staged rows: a quoted multi-line note with the separator inside, a missing optional column.
-    path.write_text('id;patient;note\n1;5;"line one\nline; two"\n2;;plain\n', encoding="utf-8")
-    df = read_staged_text(spark, str(path), {"id": "bigint", "patient": "bigint", "note": "string",
-                                             "visittype": "string"})
-    got = [tuple(r) for r in df.orderBy("id").collect()]
-    assert got == [(1, 5, "line one\nline; two", None), (2, None, "plain", None)]
+@pytest.mark.parametrize("split_bytes", [30, 333, 1 << 20])
+def test_large_staged_files_are_read_in_splits(spark, tmp_path, split_bytes):
+    # Made-up staged rows: values with line feeds, separators and quotes, empty lines, another column order and a missing column.
+    rows = [(k, k % 7 or None, [f"note {k}", f"two\nlines; {k}", 'a "quoted"\n\n;word\n', None][k % 4]) for k in range(200)]
+
+    def written(value):
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('";\n') else text
+
+    (tmp_path / "a.txt").write_text("\ufeffid;patient;note\n" + "\n".join(";".join(map(written, r)) for r in rows) + "\n\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("note;other;id\n" + "\n".join(f"{written(r[2])};x; {r[0]} " for r in rows), encoding="utf-8")
+    columns = {"id": "bigint", "patient": "bigint", "note": "string"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = read_staged_files(spark, str(tmp_path), columns)
+        found = sorted(map(tuple, got.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == sorted([*rows, *((r[0], None, r[2]) for r in rows)], key=str)
+    whole = spark.createDataFrame([("m", (tmp_path / name).read_text(encoding="utf-8-sig")) for name in ("a.txt", "b.txt")], "model string, content string")
+    assert sorted(map(tuple, scan_staged_files(whole, "m", columns).collect()), key=str) == found
+
+
+def test_large_staged_files_equal_a_csv_reader(spark, tmp_path, data_root):
+    file = next(r for r in pq.read_table(f"{data_root}/sf0.01/staged_file.parquet").to_pylist() if r["model"] == "gabinet.nfzdeclaration")
+    (tmp_path / "d.txt").write_text(file["content"], encoding="utf-8")
+    names = ("id", "type", "note")
+    with open(tmp_path / "d.txt", encoding="utf-8", newline="") as text:
+        expected = sorted(tuple(r[c] or None for c in names) for r in csv.DictReader(text, delimiter=";"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_staged_files(spark, str(tmp_path / "d.txt"), dict.fromkeys(names, "string"))
+        assert got.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, got.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_json_lines_files_hold_one_document_per_object(spark, data_root):
