@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["visit", "patient", "person", "address", "custodian", "office", "recognition", "icd10", "visitnotes",
-          "vaccination", "patientpermanentdrug", "ver", "export_objects"]
+          "vaccination", "patientpermanentdrug", "ver", "export_objects", "staged_file", "code_table"]
 
 
 def norm(value):

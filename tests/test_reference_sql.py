@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from kartoteka.plans import history_jobs, migration, patient_jobs, quality_jobs, visit_jobs
+from kartoteka.plans import history_jobs, mapping_jobs, migration, patient_jobs, quality_jobs, visit_jobs
 from kartoteka.plans.reference_sql import reference_sql
 
 from .helpers import diff, duck_rows, spark_rows
 
-MODULES = [history_jobs, visit_jobs, patient_jobs, quality_jobs, migration]
+MODULES = [history_jobs, visit_jobs, patient_jobs, quality_jobs, migration, mapping_jobs]
 # Jobs whose input arrives as a stream are checked where their input is prepared.
 STREAMED = {"visit_revision_stream"}
 
