@@ -21,9 +21,9 @@ ASIDE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 
 
 def cut_objects(pieces: DataFrame) -> DataFrame:
-    """One row for each object directly below a file's root: ``object_id``, ``source_file`` and ``xml``.
+    """One row for each object directly below a file's root: ``object_id``, ``source_file``, ``xml``, and the whole ``file`` path with the ``position`` in it.
 
-    ``object_id`` rises with the position in the file. A file that opens more objects than it closes, or the other way round, ends
+    ``object_id`` rises with the position in the file and differs between files read together. A file that opens more objects than it closes, or the other way round, ends
     the job with an error that names it. Comments and CDATA may hold ``</object>``, but not ``<object``.
     """
     tags = F.when(F.col("value").contains("<!"), F.regexp_replace("value", ASIDE, "")).otherwise(F.col("value"))
@@ -34,7 +34,8 @@ def cut_objects(pieces: DataFrame) -> DataFrame:
     # What stands between this object and the next one goes. A comment there may hold a closing tag too.
     ends = F.when(F.col("text").contains("-->"), F.regexp_extract("text", rf"(?s)\A.*{CLOSES}(?!(?:(?!<!--).)*-->)", 0)).otherwise(F.regexp_extract("text", rf"(?s)\A.*{CLOSES}", 0))
     own = F.when(F.col("text").rlike(CLOSED_TAG), F.regexp_extract("text", CLOSED_TAG, 0)).otherwise(ends)
-    return objects.select(F.col("position").alias("object_id"), F.regexp_extract("file", r"[^/]*\z", 0).alias("source_file"), F.concat(F.lit(DELIMITER), own).alias("xml"))
+    return objects.select(F.col("position").alias("object_id"), F.regexp_extract("file", r"[^/]*\z", 0).alias("source_file"), F.concat(F.lit(DELIMITER), own).alias("xml"),
+                          "file", (F.col("position") - F.col("file_start")).alias("position"))
 
 
 def read_export_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -1,20 +1,14 @@
 """The current visit table, kept up to date while re-exported visit versions keep arriving.
 
-The table is stored in hash buckets of the visit id. Each micro-batch reads only the buckets its rows fall
-into, merges them with the batch (the latest revision wins, whatever the arrival order) and writes those
-buckets anew; untouched buckets are carried over by reference. A small manifest, committed per stream and batch,
-lists the current folder of every bucket. A batch replayed after a failure finds its manifest already
-committed and does nothing, so progress survives restarts without losing or repeating rows.
+Each batch appends the latest version that it holds of each visit. Readers take the latest one of each visit over all batches, so versions may arrive in any
+order, and a batch that is repeated after a failure changes nothing. ``compact`` writes the current versions to a table of their own, from which a new
+stream can go on.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.versions import latest_per_key
 
@@ -22,81 +16,33 @@ VISIT_SCHEMA = ("id bigint, patient bigint, doctor bigint, office bigint, create
                 "timeFrom string, timeTo string, state string, visit_kind string, reception_mode_choice string, "
                 "interview string, examination string, recommendation string, note string, visittype string, "
                 "last_revision string, recognition_description string")
-BUCKET = "_bucket"
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
 
-def _manifest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
-    """The number of the latest commit, from 1 on, and its bucket folders."""
-    try:
-        commits = spark.read.parquet(f"{table}/_commits")
-    except AnalysisException:
-        return 0, {}
-    latest = commits.agg(F.max("version")).first()[0]
-    if latest is None:
-        return 0, {}
-    rows = commits.where(F.col("version") == latest).select("bucket", "path").collect()
-    return latest, {r["bucket"]: r["path"] for r in rows}
 
+def add_versions(versions: DataFrame, table: str) -> None:
+    """Append the latest version of each visit in a batch."""
+    latest_per_key(versions, "id").write.mode("append").parquet(table)
 
-def _committed(spark: SparkSession, table: str, stream: str, batch_id: int) -> bool:
-    ours = (F.col("stream") == stream) & (F.col("batch") == batch_id)
-    try:
-        return spark.read.parquet(f"{table}/_commits").where(ours).limit(1).count() > 0
-    except AnalysisException:
-        return False
 
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int = 64,
-                 stream: str = "") -> None:
-    """Merge one batch of visit rows into the current table at ``table``.
-
-    ``stream`` names where the batch numbers come from, such as a checkpoint. A batch of a stream is merged once; the first
-    batches of a new stream on an existing table are merged like any others.
-    """
-    if _committed(spark, table, stream, batch_id):
-        return
-    version, manifest = _manifest(spark, table)
-    rows = batch.withColumn(BUCKET, _bucket(buckets))
-    touched = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    previous = [manifest[b] for b in touched if b in manifest]
-    incoming = rows.drop(BUCKET)
-    if previous:
-        incoming = spark.read.schema(VISIT_SCHEMA).parquet(*previous).unionByName(incoming)
-    merged = latest_per_key(incoming, "id").withColumn(BUCKET, _bucket(buckets))
-    out = f"{table}/data/{batch_id:012d}-{uuid.uuid4().hex}"
-    # Rebalancing keeps a bucket's rows together but splits a large bucket over several tasks.
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(out)
-    manifest.update({b: f"{out}/{BUCKET}={b}" for b in touched})
-    commit = spark.createDataFrame(sorted(manifest.items()), "bucket int, path string") \
-        .withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id).cast("bigint"), "version": F.lit(version + 1)})
-    commit.coalesce(1).write.mode("append").partitionBy("version").parquet(f"{table}/_commits")
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current visit table: the latest version of each visit that any batch brought."""
+    return latest_per_key(spark.read.schema(VISIT_SCHEMA).parquet(table), "id")
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current visit table as of the last committed batch."""
-    _, manifest = _manifest(spark, table)
-    if not manifest:
-        return spark.createDataFrame([], VISIT_SCHEMA)
-    return spark.read.schema(VISIT_SCHEMA).parquet(*manifest.values())
+def compact(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Write only the current versions to the new table ``path``, where superseded ones have piled up; streams can then append there."""
+    read_current(spark, table).write.parquet(path)
+    return spark.read.schema(VISIT_SCHEMA).parquet(path)
 
 
-def start_revision_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
-                          buckets: int = 64) -> StreamingQuery:
-    """Stream visit rows landing as Parquet files into the current table; stops once all files are merged."""
+def start_revision_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Stream visit rows landing as Parquet files into the table; stops once all files are taken."""
     rows = spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    return (rows.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table, buckets, checkpoint))
+    return (rows.writeStream.foreachBatch(lambda versions, _: add_versions(versions, table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_revision_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
-                        buckets: int = 64) -> DataFrame:
-    query = start_revision_stream(spark, landing, table, checkpoint, files_per_batch, buckets)
+def run_revision_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    query = start_revision_stream(spark, landing, table, checkpoint, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
