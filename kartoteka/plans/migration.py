@@ -6,6 +6,7 @@ written partitioned by model; each model's source table then reads only its own
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dosage import dosage_quantity, dosage_unit_code
 from ..functions.text import not_blank
+from ..operators.validation import observed
 from ..session import run_folder
 from ..sources import export as ex
 from ..sources.sinks import read_jdbc, write_jdbc, write_table, write_target_csv
@@ -185,17 +187,26 @@ BUILDERS = {
 }
 
 
-def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> DataFrame:
+def write_counted(spark: SparkSession, result: tg.TargetResult, folder: str) -> tuple[DataFrame, dict[str, int]]:
     """Build the target once as a routed table, then write from it the target CSV (accepted rows), the
-    rejected rows and the issues; return the accepted rows, read from the routed table."""
+    rejected rows and the issues; return the accepted rows, read from the routed table, and how many rows were routed which way.
+
+    The rows are counted while the routed table is written, so the counts cost no other pass.
+    """
     base = f"{folder}/{result.name}"
-    write_table(result.routed, f"{base}/routed")
-    written = result.over(spark.read.parquet(f"{base}/routed"))
+    routed, metrics = observed(result.routed, result.name)
+    write_table(routed, f"{base}/routed")
+    written = result.over(spark.read.schema(result.routed.schema).parquet(f"{base}/routed"))
     accepted = written.accepted
     write_target_csv(accepted, f"{folder}/csv/{tg.FILES[result.name]}")
     write_table(written.rejected, f"{base}/rejected")
     write_table(written.issues, f"{base}/issues")
-    return accepted
+    return accepted, metrics.get
+
+
+def write_target(spark: SparkSession, result: tg.TargetResult, folder: str) -> DataFrame:
+    """Write a target with its rejected rows and issues, and return the accepted rows."""
+    return write_counted(spark, result, folder)[0]
 
 
 def export_target_job(spark: SparkSession, tables_dir: str, target: str, run_ts: str | None = None) -> DataFrame:
@@ -243,6 +254,24 @@ def export_to_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_target_job(spark, tables_dir, "units")
 
 
+def written_code_lists(spark: SparkSession, src: dict[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """The code lists of all visits as tables, as visits and cards both read them."""
+    return tuple(spark.read.parquet(write_table(codes, f"{folder}/code_lists/{k}")) for k, codes in enumerate(tg.code_lists(src)))
+
+
+def write_targets(spark: SparkSession, builders: dict[str, Callable[[], tg.TargetResult]], folder: str) -> dict[str, dict[str, int]]:
+    """Build and write all targets and one log of their issues; return the row counts of each.
+
+    The targets are independent Spark jobs; submitting them together lets the small ones share the cluster
+    with the large ones instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=TARGET_WORKERS) as pool:
+        counts = dict(zip(builders, pool.map(lambda build: write_counted(spark, build(), folder)[1], builders.values()), strict=True))
+    issues = reduce(DataFrame.unionByName, [spark.read.parquet(f"{folder}/{name}/issues") for name in builders])
+    write_table(issues, f"{folder}/issue_log")
+    return counts
+
+
 def migrate_export(spark: SparkSession, objects: DataFrame, folder: str, run_ts: str) -> DataFrame:
     """The whole migration of one export into ``folder``; returns the run summary.
 
@@ -250,39 +279,19 @@ def migrate_export(spark: SparkSession, objects: DataFrame, folder: str, run_ts:
     CSV file, rejected rows and issues. The summary has one row per target with rows read, accepted and
     rejected, plus one row for the export itself.
     """
-    records = ex.parse_objects(objects)
-    write_table(records, f"{folder}/records")
+    parsed, metrics = observed(ex.parse_objects(objects).withColumn("accepted", F.col("corrupt").isNull()), "export")
+    write_table(parsed.drop("accepted"), f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
-    write_table(staged_records(records), f"{folder}/staged", partition_by=["model"])
-    src = export_sources(spark.read.parquet(f"{folder}/staged"))
+    staged = staged_records(records)
+    write_table(staged, f"{folder}/staged", partition_by=["model"])
+    src = export_sources(spark.read.schema(staged.schema).parquet(f"{folder}/staged"))
     src.build_all()
-    lists = tg.code_lists(src)
-
-    def build(name: str) -> tg.TargetResult:
-        if name == "visits":
-            return tg.build_visits(src, run_ts, lists=lists)
-        if name == "visit_cards":
-            return tg.build_visit_cards(src, run_ts, lists=lists)
-        return BUILDERS[name](src, run_ts)
-
-    def build_and_write(name: str) -> DataFrame:
-        result = build(name)
-        write_target(spark, result, folder)
-        return spark.read.parquet(f"{folder}/{name}/routed").agg(
-            F.lit(name).alias("step"), F.count(F.lit(1)).alias("read"),
-            F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
-
-    # The targets are independent Spark jobs; submitting them together lets the small ones share the cluster
-    # with the large ones instead of running one after another.
-    with ThreadPoolExecutor(max_workers=TARGET_WORKERS) as pool:
-        target_summaries = list(pool.map(build_and_write, BUILDERS))
-    summaries = [records.agg(F.lit("export").alias("step"), F.count(F.lit(1)).alias("read"),
-                             F.count_if(F.col("corrupt").isNull()).alias("accepted"),
-                             F.count_if(F.col("corrupt").isNotNull()).alias("rejected"))] + target_summaries
-    results = [tg.TargetResult(name, spark.read.parquet(f"{folder}/{name}/routed")) for name in BUILDERS]
-    issues = reduce(DataFrame.unionByName, [spark.read.parquet(f"{folder}/{r.name}/issues") for r in results])
-    write_table(issues, f"{folder}/issue_log")
-    summary = reduce(DataFrame.unionByName, summaries)
+    lists = written_code_lists(spark, src, folder)
+    builders = {name: lambda build=build: build(src, run_ts) for name, build in BUILDERS.items()}
+    builders |= {"visits": lambda: tg.build_visits(src, run_ts, lists=lists), "visit_cards": lambda: tg.build_visit_cards(src, run_ts, lists=lists)}
+    counts = {"export": metrics.get} | write_targets(spark, builders, folder)
+    rows = [(step, c["rows"], c["accepted"], c["rejected"]) for step, c in counts.items()]
+    summary = spark.createDataFrame(rows, "step string, read bigint, accepted bigint, rejected bigint")
     write_table(summary, f"{folder}/summary")
     return spark.read.parquet(f"{folder}/summary")
 

@@ -396,7 +396,7 @@ def build_patients(src: dict[str, DataFrame], rights_ids: dict[str, str] | None
 def build_staff(src: dict[str, DataFrame], staff_types: dict[str, str] | None = None,
                 physician_roles: tuple[str, ...] = PHYSICIAN_ROLES,
                 non_medical_roles: tuple[str, ...] = NON_MEDICAL_ROLES) -> TargetResult:
-    """Staff with user accounts, roles and specialty lists."""
+    """Staff with user accounts, roles and specialty lists, of known specialties only where these are among the sources."""
     s = src["person"]
     user = src["user"]
     s = lookup(s, user, "user", {"u_first": "first_name", "u_last": "last_name", "u_email": "email",
@@ -405,8 +405,9 @@ def build_staff(src: dict[str, DataFrame], staff_types: dict[str, str] | None =
     profile = src["profile"]
     specialties = (profile.select(F.col("id").alias("profile_id"),
                                   F.posexplode(F.coalesce("specialties", F.array().cast("array<bigint>")))
-                                  .alias("pos", "specialty"))
-                   .join(src["specialty"].select(F.col("id").alias("specialty")), "specialty", "left_semi"))
+                                  .alias("pos", "specialty")))
+    if "specialty" in src:
+        specialties = specialties.join(src["specialty"].select(F.col("id").alias("specialty")), "specialty", "left_semi")
     spec_lists = ordered_list(specialties, "profile_id", ["pos"], F.col("specialty").cast("string"), "_s") \
         .select("profile_id", F.array_join("_s", ",").alias("spec_ids"))
     s = lookup(s, profile, "profile", {"role": "role"})
