@@ -47,11 +47,6 @@ def timestamp_failed(c: ColumnOrName, shape: str = TIMESTAMP_SHAPE) -> Column:
     return ~is_blank(c) & render_timestamp_text(c, shape).isNull()
 
 
-def timestamp_or(c: ColumnOrName, fallback: Column) -> Column:
-    """The rendered timestamp, else ``fallback``."""
-    return F.coalesce(render_timestamp_text(c), fallback)
-
-
 def parse_date(c: ColumnOrName) -> Column:
     """A real ``yyyy-MM-dd`` date, else NULL."""
     c = col(c)

@@ -23,9 +23,14 @@ def fill_ids(rows: DataFrame, crosswalk: DataFrame, import_col: str, id_col: str
     return apply_crosswalk(rows, crosswalk, import_col, id_col).select(*rows.columns)
 
 
-def fill_visit_patient_ids(spark: SparkSession, tables_dir: str, crosswalk: DataFrame,
-                           run_ts: str | None = None) -> DataFrame:
-    """The visits target built from the staged tables, with PacjentId filled from a patient crosswalk."""
+def fill_all_ids(rows: DataFrame, crosswalks: dict[str, DataFrame]) -> DataFrame:
+    """Fill the ids of patients, staff and units: ``crosswalks`` has one for each of ``Pacjent``, ``Pracownik`` and ``Jednostka`` that is known."""
+    for name, crosswalk in crosswalks.items():
+        rows = fill_ids(rows, crosswalk, f"{name}IdImport", f"{name}Id")
+    return rows
+
+
+def fill_visit_ids(spark: SparkSession, tables_dir: str, crosswalks: dict[str, DataFrame], run_ts: str | None = None) -> DataFrame:
+    """The visits target built from the staged tables, with the ids that crosswalks know."""
     src = staged_sources(spark, tables_dir, VISIT_SOURCES)
-    visits = tg.build_visits(src, run_timestamp(run_ts)).accepted
-    return fill_ids(visits, crosswalk, "PacjentIdImport", "PacjentId")
+    return fill_all_ids(tg.build_visits(src, run_timestamp(run_ts)).accepted, crosswalks)

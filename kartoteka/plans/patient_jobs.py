@@ -28,6 +28,7 @@ ADDRESS_PARTS = {
     "NrMieszkania": "flat_number",
 }
 DEFAULT_COUNTRY = "Polska"
+SECOND_GUARDIAN_COLUMNS = ["name", "surname", "pesel"]
 GUARDIAN_COLUMNS = ["name", "surname", "sex", "birthdate", "pesel", "phone", "relation"]
 
 
@@ -92,13 +93,24 @@ def patient_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                      read_table(spark, tables_dir, "address"))
 
 
-def guardians(patient: DataFrame, custodian: DataFrame) -> DataFrame:
-    """The guardian of each patient with a supervisor; the source links one guardian, so the second is NULL."""
+def guardians(patient: DataFrame, custodian: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The first and second guardian of each patient with a supervisor.
+
+    The supervisor is the first one. The staged tables link no other guardian; ``links`` (``id``, ``patient``, ``custodian``) can name more, of which the
+    first known one by id that isn't the supervisor becomes the second.
+    """
     linked = patient.where(F.col("supervisor").isNotNull()).select("id", "supervisor")
     joined = lookup(linked, custodian, "supervisor", {f"_g_{c}": c for c in GUARDIAN_COLUMNS}, found="found")
-    none = F.lit(None).cast("string")
-    return joined.select("id", "supervisor", "found", *[F.col(f"_g_{c}").alias(c) for c in GUARDIAN_COLUMNS],
-                         none.alias("second_name"), none.alias("second_surname"), none.alias("second_pesel"))
+    if links is None:
+        second = {c: F.lit(None).cast("string") for c in SECOND_GUARDIAN_COLUMNS}
+    else:
+        people = custodian.select(F.col("id").alias("_custodian"), F.struct(*SECOND_GUARDIAN_COLUMNS).alias("_person"))
+        others = (links.select("patient", F.col("custodian").alias("_custodian"), F.col("id").alias("_order")).join(people, "_custodian")
+                  .join(linked.select(F.col("id").alias("patient"), "supervisor"), "patient").where("_custodian <> supervisor")
+                  .groupBy("patient").agg(F.min_by("_person", "_order").alias("_person")))
+        joined = lookup(joined, others, "id", {"_second": "_person"}, dim_key="patient")
+        second = {c: F.col("_second")[c] for c in SECOND_GUARDIAN_COLUMNS}
+    return joined.select("id", "supervisor", "found", *[F.col(f"_g_{c}").alias(c) for c in GUARDIAN_COLUMNS], *[value.alias(f"second_{c}") for c, value in second.items()])
 
 
 def patient_guardians_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ..functions.text import blank_to_null, first_available, is_blank, merge_tex
 from ..functions.timestamps import combine_date_time, parse_date, parse_dmy_date, render_timestamp_text
 from ..operators.codes import contains_flag, flag, recode
 from ..operators.lists import code_list, ordered_list
-from ..operators.lookups import exists_flag, lookup
+from ..operators.lookups import exists_flag, lookup, verified_reference
 from ..operators.validation import ERROR, WARNING, Rule, route, with_issues
 from ..operators.versions import latest_per_key
 from .patient_jobs import ADDRESS_PARTS, DEFAULT_COUNTRY, NO_RIGHTS, SEX_CODES
@@ -463,9 +463,9 @@ def build_care_declarations(src: dict[str, DataFrame]) -> TargetResult:
     # Department keys are compared as text, whichever type each table holds them in.
     d = d.withColumn("_department", strip_ws(F.col("department").cast("string")))
     departments = src["office"].select(strip_ws(F.col("department").cast("string")).alias("department"))
-    d = exists_flag(d, "_department", departments, "department", "unit_found")
+    d = verified_reference(d, "_department", departments, "department", "unit")
     d = lookup(d, src["custodian"], "p_supervisor", {"g_pesel": "pesel"}, found="g_found")
-    unit = F.when(F.col("unit_found"), F.col("_department"))
+    unit = F.col("unit")
     school = ["KodTypuPodopiecznego", "TypSzkolyId", "KodRodzajuSzkoly", "NazwaSzkoly", "PatronSzkoly",
               "RegonSzkoly", "UlicaSzkoly", "KodPocztowySzkoly", "KodGminySzkoly", "MiejscowoscSzkoly",
               "NrDomuSzkoly", "NrTelefonuSzkoly", "NrUmowyUbezpieczeniowej", "NIP"]

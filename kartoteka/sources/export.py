@@ -164,18 +164,3 @@ def latest_objects(records: DataFrame, models: list[str] | None = None) -> DataF
         rows = rows.where(F.col("model").isin(*models))
     best = F.max_by(F.struct(*[c for c in rows.columns if c not in ("model", "pk")]), F.col("object_id"))
     return rows.groupBy("model", "pk").agg(best.alias("_w")).select("model", "pk", "_w.*")
-
-
-def model_table(records: DataFrame, model: str, columns: dict[str, str]) -> DataFrame:
-    """A wide table of one model from the latest objects: ``id`` from pk, then the named fields.
-
-    ``columns`` maps a column name to its Spark type; relation keys are read as ``bigint`` with ``try_cast``,
-    so a NULL, blank or non-numeric key becomes NULL. Absent fields are NULL.
-    """
-    objects = latest_objects(records, [model])
-    values = last_field_map(F.col("fields"))
-    cols = [F.col("pk").try_cast("bigint").alias("id")]
-    for name, dtype in columns.items():
-        v = F.try_element_at(values, F.lit(name))
-        cols.append((v if dtype == "string" else v.try_cast(dtype)).alias(name))
-    return objects.select(*cols)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import sanitize_newlines
 from ..session import run_folder
 
 # Target files are UTF-8 and ';'-separated. Quotes are doubled inside quoted values, nothing is trimmed,
@@ -49,12 +50,15 @@ def write_issues(issues: DataFrame, job: str) -> str:
     return write_table(issues, run_folder(issues.sparkSession, f"issues/{job}"))
 
 
-def write_target_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_target_csv(df: DataFrame, path: str, single_file: bool = False, one_line: bool = False) -> str:
     """Write a target table as ';'-separated UTF-8 CSV with a header line.
 
     Spark writes a folder of part files in parallel, each a complete CSV file with its own header line. Only where
-    the caller asks for it with ``single_file`` are the rows gathered into one part.
+    the caller asks for it with ``single_file`` are the rows gathered into one part. ``one_line`` turns line breaks in texts into
+    spaces, for systems that read a record from each line.
     """
+    if one_line:
+        df = df.select([sanitize_newlines(f.name).alias(f.name) if f.dataType.typeName() == "string" else f.name for f in df.schema])
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**TARGET_CSV_OPTIONS).csv(path)
     return path
