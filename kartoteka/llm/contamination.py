@@ -1,9 +1,10 @@
 """Find benchmark items inside documents.
 
-An exact index of all items' word shingles finds the items that a document can hold. Each window of the document that is as long as
-such an item and lies around shared shingles gets a SimHash fingerprint, which must be within a radius of the item's. The exact
-weighted-shingle similarity then decides. The blocks of the fingerprints find no candidates: two fingerprints within the radius
-always agree in one block at least.
+Every window of a document that is as long as an item gets a SimHash fingerprint. The items' fingerprints are cut into blocks, one more than the bits in which
+similar texts may differ, and each block has an index. Two fingerprints within that radius agree in one block at least, so the indexes find all
+of them. The exact weighted-shingle similarity then decides.
+
+A window that has too few word shingles in common with all items together can't be similar to any, and gets no fingerprint.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ LOT_BYTES = 4 << 20
 APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes and each row's first one; starts and ends of the words and each row's first one."""
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of all words in lower case, and each row's first one."""
     data = LOWER[data]
     starts, ends, rows = word_spans(data, offsets, APART)
-    return *shingle_hashes(word_hashes(data, starts, ends), rows, SHINGLE), starts, ends, rows
+    return word_hashes(data, starts, ends), starts, ends, rows
 
 
 def signs(hashes: np.ndarray) -> np.ndarray:
@@ -49,90 +50,95 @@ def fingerprint(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1).view(np.uint64).ravel()
 
 
+class BlockIndex:
+    """The fingerprints of items with one number of shingles, found by any of their blocks."""
+
+    def __init__(self, items: list[int], prints: np.ndarray):
+        self.items, self.prints = np.array(items), prints
+        edges = np.linspace(0, 64, RADIUS + 2).astype(int).tolist()
+        self.blocks = [(np.uint64(a), np.uint64((1 << b - a) - 1)) for a, b in zip(edges, edges[1:], strict=False)]
+        self.tables = []
+        for shift, mask in self.blocks:
+            keys = prints >> shift & mask
+            order = np.argsort(keys, kind="stable")
+            self.tables.append((keys[order], order))
+
+    def near(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a window and an item whose fingerprints are within the radius."""
+        pairs = []
+        for (shift, mask), (keys, order) in zip(self.blocks, self.tables, strict=True):
+            own = windows >> shift & mask
+            first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+            n = last - first
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+            pairs.append(np.repeat(np.arange(len(windows)), n) * len(order) + order[at])
+        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        close = np.bitwise_count(windows[window] ^ self.prints[item]) <= RADIUS
+        return window[close], self.items[item[close]]
+
+
 @dataclass
 class ItemIndex:
-    """A lot of items: their shingles with weights, the index from shingles to items, and their fingerprints."""
+    """A lot of items: their shingles with weights, and the indexes of their fingerprints by number of shingles.
+
+    Items of fewer words than a shingle are looked up as they are: ``runs`` has their hashes and numbers by number of words.
+    """
 
     ids: list
-    shingles: list[np.ndarray]
+    words: list[np.ndarray]
+    shingles: list[np.ndarray] = field(init=False)
     known: np.ndarray = field(init=False)
-    owners: np.ndarray = field(init=False)
-    first: np.ndarray = field(init=False)
-    prints: np.ndarray = field(init=False)
-    blocks: list[np.ndarray] = field(init=False)
+    sizes: dict[int, BlockIndex] = field(init=False)
+    runs: dict[int, dict[int, list[int]]] = field(init=False)
 
     def __post_init__(self):
-        lengths = [len(s) for s in self.shingles]
-        every, owner = np.concatenate([np.zeros(0, np.uint64), *self.shingles]), np.repeat(np.arange(len(lengths)), lengths)
-        order = np.lexsort((owner, every))
-        every, owner = every[order], owner[order]
-        new = np.ones(len(every), bool)
-        new[1:] = (every[1:] != every[:-1]) | (owner[1:] != owner[:-1])
-        self.known, self.first = np.unique(every[new], return_index=True)
-        self.first = np.append(self.first, new.sum())
-        self.owners = owner[new]
-        self.prints = np.array([fingerprint(signs(s).sum(axis=0, keepdims=True))[0] for s in self.shingles], np.uint64)
-        edges = np.linspace(0, 64, RADIUS + 2).astype(int)
-        self.blocks = [np.uint64(((1 << int(b - a)) - 1) << int(a)) for a, b in zip(edges, edges[1:], strict=False)]
-
-    def near(self, item: int, windows: np.ndarray) -> np.ndarray:
-        """Which of the fingerprints share a block with the item's, and are within the radius of it."""
-        differ = windows ^ self.prints[item]
-        shared = np.zeros(len(windows), bool)
-        for block in self.blocks:
-            shared |= (differ & block) == 0
-        return shared & (np.bitwise_count(differ) <= RADIUS)
+        self.shingles = [runs_of(w, SHINGLE) for w in self.words]
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
+        numbers: dict[int, list[int]] = {}
+        self.runs = {}
+        for item, words in enumerate(self.words):
+            if len(words) < SHINGLE:
+                self.runs.setdefault(len(words), {}).setdefault(int(runs_of(words, len(words))[0]), []).append(item)
+            else:
+                numbers.setdefault(len(self.shingles[item]), []).append(item)
+        self.sizes = {n: BlockIndex(items, np.concatenate([fingerprint(signs(self.shingles[i]).sum(axis=0, keepdims=True)) for i in items])) for n, items in numbers.items()}
 
     def search(self, own: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """Item number, similarity and first and last shingle of the best window for each item that a document holds.
-
-        A window without any of an item's shingles has no similarity to it, so only windows around shared ones are
-        built.
-        """
-        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
-        places = np.flatnonzero(self.known[at] == own)
-        if not len(places):
+        """Item number, similarity and first and last shingle of the best window for each item that a document holds."""
+        held = np.concatenate([[0], np.cumsum(np.isin(own, self.known))])
+        if not held[-1]:
             return
-        counts = self.first[at[places] + 1] - self.first[at[places]]
-        where = np.repeat(places, counts)
-        items = self.owners[np.repeat(self.first[at[places]], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)]
-        order = np.argsort(items, kind="stable")
-        items, where = items[order], where[order]
-        cuts = np.flatnonzero(np.diff(items, prepend=-1))
-        for item, shared in zip(items[cuts].tolist(), np.split(where, cuts[1:]), strict=True):
-            n = len(self.shingles[item])
+        for n, index in self.sizes.items():
             size = min(n, len(own))
-            if size < SIMILARITY * n:
-                continue
-            # A similar window holds most of the item's shingles, so many shared places lie within its length.
-            need = max(1, int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * min(n, size) - 1e-9)) - (n - size))
-            inside = np.searchsorted(shared, shared + size, "left") - np.arange(len(shared))
-            firm = shared[inside >= min(need, len(shared))] if len(shared) >= need else shared[:0]
-            if not len(firm):
-                continue
-            starts = np.unique((firm[:, None] - np.arange(size)).ravel()) if len(firm) * size < 1 << 16 else np.arange(firm[0] - size, firm[-1] + 1)
-            starts = starts[(starts >= 0) & (starts <= len(own) - size)]
-            yield from self.best(item, own, starts, size)
-
-    def best(self, item: int, own: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, float, int, int]]:
-        found = (SIMILARITY, -1)
-        for part in np.split(starts, range(4096, len(starts), 4096)):
-            if not len(part):
-                continue
-            low = int(part[0])
-            sums = np.zeros((int(part[-1]) + size - low + 1, 64), np.int32)
-            np.cumsum(signs(own[low: int(part[-1]) + size]), axis=0, out=sums[1:])
-            windows = fingerprint(sums[part - low + size] - sums[part - low])
-            for start in part[self.near(item, windows)].tolist():
-                value = weighted_similarity(self.shingles[item], own[start: start + size])
-                if value > found[0] or value == found[0] and found[1] < 0:
-                    found = (value, start)
-                if value == 1:
-                    break
-            if found[0] == 1:
-                break
-        if found[1] >= 0:
-            yield item, found[0], found[1], found[1] + size - 1
+            # Similar windows share so many shingles with their item.
+            least = max(1, int(np.ceil(SIMILARITY * (n + size) / (1 + SIMILARITY) - 1e-9)))
+            starts = np.flatnonzero(held[size:] - held[: len(held) - size] >= least)
+            best: dict[int, tuple[float, int]] = {}
+            for part in np.split(starts, range(4096, len(starts), 4096)):
+                for window, item in zip(*index.near(fingerprints(own, part, size)), strict=True):
+                    if best.get(item, (0,))[0] < 1:
+                        start = int(part[window])
+                        value = weighted_similarity(self.shingles[item], own[start: start + size])
+                        if value >= SIMILARITY and value > best.get(item, (0,))[0]:
+                            best[item] = (value, start)
+            for item, (value, start) in best.items():
+                yield int(item), value, start, start + size - 1
+
+
+def runs_of(words: np.ndarray, size: int) -> np.ndarray:
+    return shingle_hashes(words, np.array([0, len(words)]), size)[0]
+
+
+def fingerprints(own: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of the windows that start at these places, in rising order. Windows far apart are summed up apart."""
+    parts = []
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
+        if len(near):
+            low = int(near[0])
+            sums = np.zeros((int(near[-1]) + size - low + 1, 64), np.int32)
+            np.cumsum(signs(own[low: int(near[-1]) + size]), axis=0, out=sums[1:])
+            parts.append(fingerprint(sums[near - low + size] - sums[near - low]))
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -144,27 +150,27 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def item_lots(items: DataFrame, lot_bytes: int) -> Iterator[ItemIndex]:
     """The items in lots of bounded size. Items without words, which nothing can hold, are left out."""
-    ids, hashes, size = [], [], 0
+    ids, found, size = [], [], 0
     for row in items.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         data = np.frombuffer(row["text"].encode(), np.uint8)
-        own = shingles(data, np.array([0, len(data)]))[0]
-        if len(own):
+        words = words_of(data, np.array([0, len(data)]))[0]
+        if len(words):
             ids.append(row["item_id"])
-            hashes.append(own)
-            size += own.nbytes
+            found.append(words)
+            size += words.nbytes
         if size >= lot_bytes:
-            yield ItemIndex(ids, hashes)
-            ids, hashes, size = [], [], 0
+            yield ItemIndex(ids, found)
+            ids, found, size = [], [], 0
     if ids:
-        yield ItemIndex(ids, hashes)
+        yield ItemIndex(ids, found)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, lot_bytes: int = LOT_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity`` and the passage's ``start`` and ``end`` bytes for each item in a document.
 
     A passage counts from a similarity of 0.8 on; of an item's passages in a document the best one, then the first, is given. Words
-    are compared without case and punctuation, in runs of five. An item of fewer words must occur as the whole
-    text of a document. Whole documents are searched. NULL and empty texts hold nothing; repeated rows are found each.
+    are compared without case and punctuation, in runs of five. An item of fewer words is found where they stand
+    one after another. Whole documents are searched. NULL and empty texts hold nothing; repeated rows are found each.
 
     The items come in lots of ``lot_bytes``, so any number of them is searched for in bounded memory.
     """
@@ -181,14 +187,27 @@ def searcher(index: ItemIndex, schema: T.StructType):
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, found = [], []
         for texts in grouped_texts(batch["text"]):
-            hashes, first, starts, ends, words = shingles(texts.data, texts.offsets)
-            at = np.minimum(np.searchsorted(index.known, hashes), len(index.known) - 1)
-            hits = np.unique(np.searchsorted(first, np.flatnonzero(index.known[at] == hashes), "right") - 1)
+            hashes, starts, ends, words = words_of(texts.data, texts.offsets)
+
+            def add(row: int, item: int, similarity: float, first: int, last: int) -> None:
+                """Note an item that a text holds from its word ``first`` to its word ``last``."""
+                rows.append(texts.first + row)
+                found.append((index.ids[item], similarity, int(starts[words[row] + first] - texts.offsets[row]), int(ends[words[row] + last] - texts.offsets[row])))
+
+            own, first = shingle_hashes(hashes, words, SHINGLE)
+            hits = np.unique(np.searchsorted(first, np.flatnonzero(np.isin(own, index.known)), "right") - 1)
             for row in hits.tolist():
-                for item, similarity, a, b in index.search(hashes[first[row]: first[row + 1]]):
-                    last = min(words[row] + b + SHINGLE, words[row + 1]) - 1
-                    rows.append(texts.first + row)
-                    found.append((index.ids[item], similarity, int(starts[words[row] + a] - texts.offsets[row]), int(ends[last] - texts.offsets[row])))
+                for item, similarity, a, b in index.search(own[first[row]: first[row + 1]]):
+                    add(row, item, similarity, a, min(b + SHINGLE, words[row + 1] - words[row]) - 1)
+            for size, known in index.runs.items():
+                runs, first = shingle_hashes(hashes, words, size)
+                at = np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64)))
+                seen = set()
+                for place, row in zip(at.tolist(), (np.searchsorted(first, at, "right") - 1).tolist(), strict=True):
+                    for item in known[int(runs[place])]:
+                        if (row, item) not in seen:
+                            seen.add((row, item))
+                            add(row, item, 1.0, place - int(first[row]), place - int(first[row]) + size - 1)
         columns = list(zip(*found, strict=True)) or [[]] * 4
         types = [to_arrow_type(f.dataType) for f in schema.fields[1:]]
         yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *map(pa.array, map(list, columns), types)], names=schema.names)

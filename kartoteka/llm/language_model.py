@@ -26,6 +26,8 @@ from kartoteka.llm.textscan import BASE, LOWER, grouped_texts, mixed, word_hashe
 BACKOFF = 0.4
 #: Words of the longest n-grams.
 ORDER = 3
+#: Bits of a hash beyond those that number all n-grams. About one n-gram in two to this power shares the hash of another one, and then its counts.
+SPARE_BITS = 20
 #: Words of a block. More words share more of their n-grams, fewer need less memory.
 BLOCK_WORDS = 1_500_000
 #: Distinct n-grams that one partition of the count tables gathers from all blocks, about.
@@ -74,7 +76,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def block_ngrams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def hash_bits(n_words: int, order: int) -> int:
+    """As many bits as tell nearly all n-grams of a collection apart. Shorter hashes make smaller tables."""
+    return min(64, (order * n_words).bit_length() + SPARE_BITS)
+
+
+def block_ngrams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """A block's distinct n-grams in order of hash and their counts; for each length up to ``order``, each word's n-gram among them.
 
     The n-gram of a word is the one that it ends. Words with too few before them in their document have none, given as -1.
@@ -88,7 +95,7 @@ def block_ngrams(words: np.ndarray, vocabulary: np.ndarray, lengths: np.ndarray,
         counts.append(np.bincount(which, minlength=len(found)))
         numbers.append(np.full(len(words), -1))
         numbers[-1][at] = which
-    grams = np.concatenate(hashes)
+    grams = np.concatenate(hashes) >> np.uint64(64 - bits)
     by_hash = np.argsort(grams)
     place = np.empty(len(by_hash) + 1, np.int64)
     place[by_hash] = np.arange(len(by_hash))
@@ -101,15 +108,15 @@ def read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpacked(row["words"], np.uint32), np.cumsum(unpacked(row["vocabulary"], np.uint64), dtype=np.uint64), np.array(row["lengths"], np.int64)
 
 
-def requests(blocks: DataFrame, partitions: int, order: int) -> DataFrame:
+def requests(blocks: DataFrame, partitions: int, order: int, bits: int) -> DataFrame:
     """What each block asks of each partition: its n-grams whose hashes lie there, with its own counts."""
     schema = T.StructType([T.StructField("partition", T.LongType()), T.StructField("block", T.StringType()), T.StructField("grams", T.BinaryType()), T.StructField("counts", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(k << 64) // partitions for k in range(1, partitions)], np.uint64)
+        borders = np.array([(k << bits) // partitions for k in range(1, partitions)], np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                grams, counts, _ = block_ngrams(*read_block(row), order)
+                grams, counts, _ = block_ngrams(*read_block(row), order, bits)
                 cuts = [0, *np.searchsorted(grams, borders).tolist(), len(grams)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     if a < b:
@@ -133,12 +140,12 @@ def collection_counts(asked: DataFrame) -> DataFrame:
     return asked.groupBy("partition").applyInArrow(answer, "partition long, block string, totals binary")
 
 
-def scorer(n_total: int, names: list[str], order: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def scorer(n_total: int, names: list[str], order: int, bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Sum up the log scores of each document in a block, given the collection's counts of the block's n-grams."""
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         words, vocabulary, lengths = read_block(blocks.to_pylist()[0])
-        _, _, numbers = block_ngrams(words, vocabulary, lengths, order)
+        _, _, numbers = block_ngrams(words, vocabulary, lengths, order, bits)
         parts = answers.sort_by("partition")["totals"]
         totals = np.concatenate([np.zeros(0, np.uint64), *(unpacked(p.as_py(), np.uint64) for p in parts)]).astype(np.int64)
         doc = np.repeat(np.arange(len(lengths)), lengths)
@@ -171,9 +178,10 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     blocks = staged(word_blocks(docs), "language-model")
     n_total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    answers = collection_counts(requests(blocks, 1 + (order - 1) * n_total // PARTITION_GRAMS, order))
+    bits = hash_bits(n_total, order)
+    answers = collection_counts(requests(blocks, 1 + (order - 1) * n_total // PARTITION_GRAMS, order, bits))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("n_known_pairs", T.LongType()), T.StructField("log_score", T.DoubleType()), T.StructField("mean_log_score", T.DoubleType())])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scorer(n_total, schema.names, order), schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scorer(n_total, schema.names, order, bits), schema)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
