@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: Fingerprints of texts at the similarity limit differ in about 10 of 64 bits, and in more than this many in less than
 #: one case in a thousand.
 RADIUS = 19
+#: Shingles of a document whose windows are searched together.
+CHUNK = 1 << 14
 #: Items are searched for in lots of about this many bytes, each in one pass over the documents.
 LOT_BYTES = 4 << 20
 
@@ -106,41 +108,41 @@ class ItemIndex:
     def search(self, own: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """Item number, similarity and first and last shingle of the best window for each item that a document holds."""
         held = np.concatenate([[0], np.cumsum(np.isin(own, self.known))])
-        if not held[-1]:
-            return
+        best: dict[int, tuple[float, int, int]] = {}
+        longest = max(self.sizes, default=1)
+        for low in range(0, len(own), CHUNK):
+            high = min(low + CHUNK + longest, len(own))
+            if held[high] > held[low]:
+                self.search_chunk(own, held, low, high, best)
+        for item, (value, start, size) in best.items():
+            yield item, value, start, start + size - 1
+
+    def search_chunk(self, own: np.ndarray, held: np.ndarray, low: int, high: int, best: dict[int, tuple[float, int, int]]) -> None:
+        """Update the ``best`` windows by those that begin in a chunk, which reaches to ``high`` with its last window."""
+        sums = None
         for n, index in self.sizes.items():
             size = min(n, len(own))
             # Similar windows share so many shingles with their item.
             least = max(1, int(np.ceil(SIMILARITY * (n + size) / (1 + SIMILARITY) - 1e-9)))
-            starts = np.flatnonzero(held[size:] - held[: len(held) - size] >= least)
-            best: dict[int, tuple[float, int]] = {}
-            for part in np.split(starts, range(4096, len(starts), 4096)):
-                for window, item in zip(*index.near(fingerprints(own, part, size)), strict=True):
-                    if best.get(item, (0,))[0] < 1:
-                        start = int(part[window])
-                        value = weighted_similarity(self.shingles[item], own[start: start + size])
-                        if value >= SIMILARITY and value > best.get(item, (0,))[0]:
-                            best[item] = (value, start)
-            for item, (value, start) in best.items():
-                yield int(item), value, start, start + size - 1
+            starts = np.flatnonzero(held[low + size: high + 1] - held[low: high + 1 - size] >= least)
+            starts = starts[starts < CHUNK]
+            if not len(starts):
+                continue
+            if sums is None:
+                sums = np.zeros((high - low + 1, 64), np.int32)
+                np.cumsum(signs(own[low: high]), axis=0, out=sums[1:])
+            for window, item in zip(*(x.tolist() for x in index.near(fingerprint(sums[starts + size] - sums[starts]))), strict=True):
+                if best.get(item, (0,))[0] < 1:
+                    start = low + int(starts[window])
+                    value = weighted_similarity(self.shingles[item], own[start: start + size])
+                    if value >= SIMILARITY and value > best.get(item, (0,))[0]:
+                        best[item] = (value, start, size)
 
 
 def runs_of(words: np.ndarray, size: int) -> np.ndarray:
     return shingle_hashes(words, np.array([0, len(words)]), size)[0]
 
 
-def fingerprints(own: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of the windows that start at these places, in rising order. Windows far apart are summed up apart."""
-    parts = []
-    for near in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
-        if len(near):
-            low = int(near[0])
-            sums = np.zeros((int(near[-1]) + size - low + 1, 64), np.int32)
-            np.cumsum(signs(own[low: int(near[-1]) + size]), axis=0, out=sums[1:])
-            parts.append(fingerprint(sums[near - low + size] - sums[near - low]))
-    return np.concatenate([np.zeros(0, np.uint64), *parts])
-
-
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity in which a shingle weighs as often as it occurs."""
     every, back = np.unique(np.concatenate([a, b]), return_inverse=True)
