@@ -224,10 +224,12 @@ def crowded_windows(dictionary: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc`` and ``runs``: first and last start of successive repeated windows, for every text that has any."""
     parsed = parse(docs)
-    anchors = parsed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("phrase") < F.max("phrase")).alias("mixed")).where("n > 1").select("anchor", "mixed")
+    # Counts are tables of their own, as joins can split an anchor or phrase with very many places only beside a table.
+    anchors = staged(parsed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("phrase") < F.max("phrase")).alias("mixed"))
+                     .where("n > 1").select("anchor", "mixed"), "repeated-anchors")
     known = staged(parsed.join(anchors, "anchor").select("doc", "span", "phrase", F.when(F.col("mixed"), F.col("anchor")).alias("anchor")), "repeated-phrases")
     mixed = known.where("anchor IS NOT NULL")
-    counted = mixed.groupBy("phrase").agg(F.min(F.struct("doc", "span", "anchor")).alias("at"), F.count("*").alias("n"))
+    counted = staged(mixed.groupBy("phrase").agg(F.min(F.struct("doc", "span", "anchor")).alias("at"), F.count("*").alias("n")), "distinct-phrases")
     wanted = counted.select("phrase", "at.*").groupBy("doc").agg(F.collect_list(F.struct("span", "anchor", "phrase")).alias("wanted"))
     dictionary = staged(phrase_texts(docs.join(wanted, "doc").select("text", "wanted")), "phrase-dictionary")
     crowded = dictionary.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
