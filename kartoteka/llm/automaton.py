@@ -10,6 +10,9 @@ from re import _parser
 
 import numpy as np
 
+#: Longer segments are cut, as a scan takes one step for each byte of the longest lane.
+LANE = 1 << 12
+
 Edges = list[list[tuple[np.ndarray | None, int]]]
 
 
@@ -89,8 +92,9 @@ class Automaton:
     def segments_with_match(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the segments between breaks (or borders of texts) in which any pattern matches.
 
-        All segments advance together, one byte each per step, the longest first, so that those still running are always
-        a prefix of the lanes.
+        Segments are cut into lanes of at most ``LANE`` bytes, which advance together. A lane first runs from the start state. Lanes that
+        the one before leaves in another state run again from there, until all states fit. That takes few runs, as only an unfinished match
+        reaches into the next lane.
         """
         border = np.zeros(len(data) + 1, bool)
         border[offsets] = True
@@ -99,15 +103,37 @@ class Automaton:
         before[1:] |= apart[:-1]
         after[:-1] |= apart[1:]
         starts, ends = np.flatnonzero(before & ~apart), np.flatnonzero(after & ~apart) + 1
-        order = np.argsort(starts - ends, kind="stable")
-        starts, ends = starts[order], ends[order]
-        lengths, states = ends - starts, np.zeros(len(starts), np.int32)
-        symbols, flat, width = self.symbols[data], self.table.ravel(), self.table.shape[1]
+        cuts = -(-(ends - starts) // LANE)
+        segment = np.repeat(np.arange(len(starts)), cuts)
+        lanes = starts[segment] + LANE * (np.arange(len(segment)) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+        lengths = np.minimum(ends[segment] - lanes, LANE)
+        symbols = self.symbols[data]
+        entered = np.zeros(len(lanes), np.int32)
+        left = self.run(symbols, lanes, lengths, entered)
+        later = np.flatnonzero(segment[1:] == segment[:-1]) + 1
+        while len(later):
+            # After a match it doesn't matter what else the segment holds.
+            state = np.where(left[later - 1] == self.found, 0, left[later - 1])
+            changed = state != entered[later]
+            again = later[changed]
+            if not len(again):
+                break
+            entered[again] = state[changed]
+            left[again] = self.run(symbols, lanes[again], lengths[again], entered[again])
+        hit = np.unique(segment[left == self.found])
+        return starts[hit], ends[hit]
+
+    def run(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The state that each lane ends in, one byte of all lanes per step, the longest first, so that those still running are always a prefix."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths, states = starts[order], lengths[order], states[order]
+        flat, width = self.table.ravel(), self.table.shape[1]
         running = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
         for k, n in enumerate(running.tolist()):
             states[:n] = flat[states[:n] * width + symbols[starts[:n] + k]]
-        hit = np.sort(starts[states == self.found]), np.sort(ends[states == self.found])
-        return hit
+        out = np.empty_like(states)
+        out[order] = states
+        return out
 
 
 def compile_patterns(patterns: Iterable[str]) -> Automaton:

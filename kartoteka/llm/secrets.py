@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for texts in grouped_texts(batch["text"], 8 << 20):
             starts, ends = automaton.segments_with_match(texts.data, texts.offsets)
             rows = texts.offsets.searchsorted(starts, "right") - 1
+            leads = texts.data & 0xC0 != 0x80
+            seen = counted = 0
             for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
-                first = int(texts.offsets[row])
-                before = len(texts.data[first:start].tobytes().decode())
-                segment = texts.data[start:end].tobytes()
-                for k, a, b in secret_spans(segment, rules):
-                    at = before + len(segment[:a].decode(errors="replace"))
+                if seen <= (first := int(texts.offsets[row])):
+                    seen, counted = first, 0
+                counted += int(np.count_nonzero(leads[seen:start]))
+                seen = start
+                places = np.cumsum(leads[start:end], dtype=np.int32)
+                for k, a, b in secret_spans(texts.data[start:end].tobytes(), rules):
+                    at = counted + int(places[a]) - 1
                     found[texts.first + row].append({"kind": k, "start": at, "end": at + b - a})
         for spans in found:
             spans.sort(key=lambda s: (s["start"], s["kind"]))
