@@ -236,7 +236,7 @@ def repeated_windows(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     shared = ordered_windows(dictionary.join(crowded, "anchor", "left_anti")).unionByName(crowded_windows(dictionary.join(crowded, "anchor", "left_semi")))
     first, last = F.expr("shiftright(span, 16)"), F.expr("shiftright(span, 16) + (shiftright(span, 8) & 255)")
     whole = known.where("anchor IS NULL").unionByName(mixed.join(counted.where("n > 1").select("phrase"), "phrase", "left_semi"))
-    partly = mixed.join(counted.where("n = 1").select("phrase"), "phrase", "left_semi").join(shared, "phrase")
+    partly = counted.where("n = 1").select("phrase", "at.doc", "at.span").join(shared, "phrase")
     runs = whole.select("doc", first.alias("first"), last.alias("last")).unionByName(
         partly.select("doc", (first + F.col("from")).alias("first"), (first + F.col("to")).alias("last")))
     # Repeated rows share their key, and so their runs.
