@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,9 @@ SIZE_STEP = 20
 BROADCAST_ROWS = 1_000_000
 #: A task compares this many sets at once. More candidates that meet are compared in blocks.
 BLOCK_SETS = 4000
+#: About so many shingles are searched at once for those that several groups have.
+PART_SHINGLES = 1 << 20
+SHARED = T.StructType([T.StructField(c, T.LongType()) for c in ("token", "prefix_group", "n")])
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -51,34 +55,72 @@ def prefix_length(n: int) -> int:
     return min(n, n - -(-n * PERCENT // 100) + shared_least(n))
 
 
-def prefixes(docs: DataFrame, with_tokens: bool) -> DataFrame:
-    """Each document's set size ``n``, ``digest`` of the set and ``prefix_group``, or the ``token`` rows of the prefixes."""
-    if with_tokens:
-        schema = T.StructType([T.StructField(c, T.LongType()) for c in ("token", "prefix_group", "n")])
-    else:
-        schema = T.StructType([docs.schema["doc_id"], T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("prefix_group", T.LongType())])
+def prefixes(docs: DataFrame) -> DataFrame:
+    """Each document's set size ``n``, ``digest`` of the set, packed ``prefix`` and ``prefix_group``, which equal prefixes of equally large sets have in common."""
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("prefix_group", T.LongType()),
+                           T.StructField("prefix", T.BinaryType())])
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        digests, groups, sizes, tokens = [], [], [], []
+        sizes, digests, groups, firsts = [], [], [], []
         for own in shingle_sets(batch["text"]):
-            prefix = own[: prefix_length(len(own))]
+            first = own[: prefix_length(len(own))].tobytes()
             sizes.append(len(own))
-            groups.append(int.from_bytes(hashlib.blake2b(prefix.tobytes() + len(own).to_bytes(8), digest_size=8).digest(), signed=True))
-            if with_tokens:
-                tokens.append(prefix.view(np.int64))
-            else:
-                digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-        if with_tokens:
-            counts = [len(t) for t in tokens]
-            columns = [np.concatenate([np.zeros(0, np.int64), *tokens]), np.repeat(np.array(groups, np.int64), counts), np.repeat(np.array(sizes, np.int64), counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
-        else:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64())], names=schema.names)
+            digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
+            groups.append(int.from_bytes(hashlib.blake2b(first + len(own).to_bytes(8), digest_size=8).digest(), signed=True))
+            firsts.append(first)
+        columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64()), pa.array(firsts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return map_batches(docs.select("doc_id", "text"), scan, schema)
 
 
-def meeting_places(docs: DataFrame, passes: int = 2) -> DataFrame:
+def packed_shingles(groups: DataFrame, parts: int) -> DataFrame:
+    """The shingles of all prefixes, dealt to ``parts``: a row for each batch and part instead of one for each shingle.
+
+    Two groups with a shingle go to the part that looks for it. Any others in the same batch are ``known`` to share it and are dealt out evenly,
+    so no part gets all groups with a very common shingle.
+    """
+    schema = T.StructType([T.StructField("part", T.LongType()), T.StructField("known", T.BooleanType()), *(T.StructField(c, T.BinaryType()) for c in SHARED.names)])
+
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = np.frombuffer(b"".join(batch["prefix"].to_pylist()), np.uint64)
+        if not len(tokens):
+            return
+        counts = pc.binary_length(batch["prefix"]).to_numpy() // 8
+        group, n = (np.repeat(batch[c].to_numpy(), counts) for c in ("prefix_group", "n"))
+        order = np.argsort(tokens)
+        known = np.zeros(len(tokens), bool)
+        known[order[2:]] = tokens[order[2:]] == tokens[order[:-2]]
+        bins = 2 * (np.where(known, group.view(np.uint64), tokens) % np.uint64(parts)).astype(np.int64) + known
+        order = np.argsort(bins, kind="stable")
+        starts = np.flatnonzero(np.diff(bins[order], prepend=-1))
+        ends = [*starts[1:].tolist(), len(order)]
+        packed = [pa.array([c[a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True)], pa.binary()) for c in (tokens[order], group[order], n[order])]
+        own = bins[order[starts]]
+        yield pa.RecordBatch.from_arrays([pa.array(own // 2), pa.array(own % 2 == 1), *packed], names=schema.names)
+
+    return map_batches(groups.select("prefix_group", "n", "prefix"), pack, schema)
+
+
+def find_shared(table: pa.Table) -> pa.Table:
+    """The shingles of one part that several groups have, with these groups."""
+    tokens, group, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in SHARED.names)
+    shared = np.repeat(table["known"].to_numpy(), pc.binary_length(table["token"]).to_numpy() // 8)
+    order = np.argsort(tokens)
+    same = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
+    shared[order[same]] = shared[order[same + 1]] = True
+    return pa.table([pa.array(c[shared]) for c in (tokens, group, n)], names=SHARED.names)
+
+
+def shared_shingles(prints: DataFrame) -> DataFrame:
+    """``token``, ``prefix_group`` and ``n`` for each shingle of a prefix that another group has too."""
+    groups = prints.where("n > 0").groupBy("prefix_group", "n").agg(F.first("prefix").alias("prefix"))
+    # About a quarter of a set is its prefix.
+    parts = 1 + (prints.agg(F.sum("n")).first()[0] or 0) // (4 * PART_SHINGLES)
+    return packed_shingles(groups, parts).groupBy("part").applyInArrow(find_shared, SHARED)
+
+
+def meeting_places(prints: DataFrame, passes: int = 2) -> DataFrame:
     """``prefix_group`` and ``place``: groups that can have similar members are together in one place at least.
 
     A token is shared if two groups have it. A group with too few shared tokens has no similar one and is dropped, which may leave
@@ -87,14 +129,20 @@ def meeting_places(docs: DataFrame, passes: int = 2) -> DataFrame:
     do without some of its own and they still meet: it stays away from the places that it has fewest tokens for, as long as
     these are less than half of what it must share. Tokens that are shared by chance rarely bring groups together then.
     """
-    tokens, least = prefixes(docs, True), F.floor(F.ceil(F.col("n") * PERCENT / 100) / SIZE_STEP) + 1
-    for _ in range(passes):
-        shared = tokens.groupBy("token").agg(F.min("prefix_group").alias("place"), F.max("prefix_group").alias("last")).where("place < last").select("token", "place")
-        common = staged(tokens.select("token", "prefix_group", "n").join(shared, "token").distinct(), "shared-shingles")
+    least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / SIZE_STEP) + 1
+
+    def with_enough(common: DataFrame) -> DataFrame:
         enough = common.groupBy("prefix_group", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("prefix_group")
-        tokens = common.join(enough, "prefix_group", "left_semi")
-    shared = tokens.groupBy("token").agg(F.min("prefix_group").alias("place"), F.max("prefix_group").alias("last")).where("place < last").select("token", "place")
-    counts = tokens.select("token", "prefix_group", "n").join(shared, "token").groupBy("prefix_group", "n", "place").agg(F.count("*").alias("shared"))
+        return common.join(enough, "prefix_group", "left_semi").select(SHARED.names)
+
+    def with_places(tokens: DataFrame) -> DataFrame:
+        shared = tokens.groupBy("token").agg(F.min("prefix_group").alias("place"), F.max("prefix_group").alias("last")).where("place < last").select("token", "place")
+        return tokens.join(shared, "token")
+
+    tokens = with_enough(staged(shared_shingles(prints), "shared-shingles"))
+    for _ in range(passes - 1):
+        tokens = with_enough(staged(with_places(tokens), "shared-shingles"))
+    counts = with_places(tokens).groupBy("prefix_group", "n", "place").agg(F.count("*").alias("shared"))
     spare = F.sum("shared").over(Window.partitionBy("prefix_group").orderBy("shared", "place"))
     kept = counts.withColumn("spare", spare).where(2 * F.col("spare") > least - 1).select("prefix_group", "place")
     return staged(kept, "near-duplicates")
@@ -151,9 +199,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meets others; a group of several sets that meets no other is a place of its own, as its members can be similar too.
     Where more than ``BLOCK_SETS`` meet, each pair of blocks is a place of its own.
     """
-    prints = staged(prefixes(docs, False), "near-duplicates")
+    prints = staged(prefixes(docs), "near-duplicates")
     classes = prints.where("n > 0").groupBy("n", "digest", "prefix_group").agg(F.min("doc_id").alias("first_id"))
-    met_others = meeting_places(docs)
+    met_others = meeting_places(prints)
     alone = classes.groupBy("prefix_group").agg(F.count("*").alias("sets")).where("sets > 1").join(met_others, "prefix_group", "left_anti").select("prefix_group", F.col("prefix_group").alias("place"))
     places = staged(classes.join(met_others.unionByName(alone), "prefix_group").select(F.col("first_id").alias("doc_id"), "place"), "near-duplicates")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
