@@ -236,9 +236,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat an id and its text, one stays. Different texts under one id all stay.
     """
     others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("repeat_of_row", repeat)
-    return kept.where("doc_id IS NULL OR repeat_of_row = 1").select(docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id IS NOT NULL AND rows > 1").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti")
+    # Only rows that repeat an id are sorted out by their texts.
+    once, again = kept.join(repeated, "doc_id", "left_anti"), kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
