@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from ..session import run_folder
 from ..sources.sinks import write_issues, write_table
 from ..sources.staged import read_table, scan_staged_files
 from . import targets as tg
-from .migration import BUILDERS, SOURCE_MODELS, staged_sources, write_targets, written_code_lists
+from .migration import BUILDERS, SOURCE_MODELS, TARGET_WORKERS, staged_sources, write_targets, written_code_lists
 from .visit_jobs import run_timestamp
 
 TABLES = ["visit", "patient", "person", "address", "custodian", "office", "recognition", "icd10", "visitnotes", "vaccination", "patientpermanentdrug", "ver"]
@@ -24,19 +25,26 @@ LINKED = ["insurance", "medicalprocedure", "icd9", "sickleave", "recipe", "recip
 Codes = dict[tuple[str, str], dict[str, str]]
 
 
+def file_source(files: DataFrame, name: str) -> DataFrame:
+    """One source table from the delimited files of its model."""
+    model, columns = SOURCE_MODELS[name]
+    rows = scan_staged_files(files, model, {"id": "bigint"} | {c: "string" if dtype == "array<bigint>" else dtype for c, dtype in columns.items()})
+    for column in (c for c, dtype in columns.items() if dtype == "array<bigint>"):
+        rows = rows.withColumn(column, F.expr(f"transform(filter(split({column}, ','), k -> trim(k) != ''), k -> try_cast(trim(k) AS bigint))"))
+    # Rows that others point at, or that are gathered by parent, must not come twice.
+    return rows.where("id IS NOT NULL").dropDuplicates(["id"]) if name in LINKED else rows
+
+
 def file_sources(spark: SparkSession, files: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The source tables that delimited files hold, each parsed once and written as a table."""
-    sources = {}
-    for name in [*RECORDS, *LINKED]:
-        model, columns = SOURCE_MODELS[name]
-        rows = scan_staged_files(files, model, {"id": "bigint"} | {c: "string" if dtype == "array<bigint>" else dtype for c, dtype in columns.items()})
-        for column in (c for c, dtype in columns.items() if dtype == "array<bigint>"):
-            rows = rows.withColumn(column, F.expr(f"transform(filter(split({column}, ','), k -> trim(k) != ''), k -> try_cast(trim(k) AS bigint))"))
-        if name in LINKED:
-            # Rows that others point at, or that are gathered by parent, must not come twice.
-            rows = rows.where("id IS NOT NULL").dropDuplicates(["id"])
-        sources[name] = spark.read.schema(rows.schema).parquet(write_table(rows, f"{folder}/sources/{name}"))
-    return sources
+    """The source tables that delimited files hold, each parsed once and written as a table, several at a time."""
+
+    def written(name: str) -> DataFrame:
+        rows = file_source(files, name)
+        return spark.read.schema(rows.schema).parquet(write_table(rows, f"{folder}/sources/{name}"))
+
+    names = [*RECORDS, *LINKED]
+    with ThreadPoolExecutor(max_workers=TARGET_WORKERS) as pool:
+        return dict(zip(names, pool.map(written, names), strict=True))
 
 
 def code_dictionaries(table: DataFrame) -> Codes:

@@ -51,3 +51,12 @@ def test_linked_groups_follow_long_chains(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(101, 100), (102, 101), (5, 5), (101, 100)]
     groups = linked_groups(spark.createDataFrame(chain, "a bigint, b bigint"))
     assert {tuple(r) for r in groups.collect()} == {(i, 1) for i in range(1, 61)} | {(i, 100) for i in (100, 101, 102)}
+
+
+def test_a_filter_on_values_does_not_cut_records_again(spark):
+    files = spark.createDataFrame([("m", "id;name\n1;a\n;b\n")], "model string, content string")
+    rows = scan_staged_files(files, "m", {"id": "bigint", "name": "string"})
+    chosen = rows.where("id IS NOT NULL")
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") for df in (rows, chosen)]
+    assert plans[0] == plans[1]
+    assert [tuple(r) for r in chosen.collect()] == [(1, "a")]
