@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from kartoteka.llm.tables import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A source is dealt into slices of about so many rows.
+SLICE_ROWS = 20_000
+
+
+def word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def random_key() -> Column:
+    """What a source's documents are ordered by; it depends only on the document."""
+    return F.xxhash64("doc_id", "text")
+
+
+def words_taken(rest: str) -> Column:
+    """What the last pass takes of a document when it may still take ``rest`` words."""
+    return F.greatest(F.lit(0), F.least("size", rest)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -29,21 +45,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.withColumn("common", common).select("source", "source_size", F.least(limit, F.coalesce(F.col("common") * F.col("weight"), limit)).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2, slice_rows: int = 20_000,
-                keep: Sequence[str] = ()) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """How many words of each document the mix takes: ``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target`` and ``taken``, with the whole ``passes`` and the words of the ``last_pass`` that make it up.
+    ``target`` and ``taken``, with the whole ``passes`` and the words of the ``last_pass`` that make it up. ``place`` says where the
+    document stands in its source's order, and how many words (``rest``) the last pass may still take from there.
 
     ``size`` counts the words of the whole text (0 for NULL). Each source's documents stand in a random order that depends
     only on the document. The mix takes as many whole passes over them as the target holds, then the words up to the
-    exact rest, so that at most one document of a source is cut. Repeated rows count each for themselves. ``keep``
-    names further columns to carry along.
+    exact rest, so that at most one document of a source is cut. Repeated rows count each for themselves.
 
     A source is dealt by its random keys into slices of about ``slice_rows`` rows, so a source of any size spreads
     over many tasks: running sums over the slices' totals, then within each slice, give every document its place.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = staged(docs.select("doc_id", "source", *keep, size.alias("size"), F.xxhash64("doc_id", "text").alias("key")), "mixture")
+    sized = staged(docs.select("doc_id", "source", word_count("text").alias("size"), random_key().alias("key")), "mixture")
     slices = max(1, sized.count() // slice_rows)
     sized = sized.withColumn("slice", F.pmod("key", F.lit(slices)))
     totals = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -56,9 +70,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = F.col("budget") - F.col("passes") * F.col("source_size") - F.col("before_slice") - F.col("before")
-    last = F.greatest(F.lit(0), F.least("size", rest)).cast("long")
-    return (placed.withColumn("budget", budget).withColumn("passes", passes).withColumn("last", last)
-            .select("doc_id", "d.source", *(f"d.{c}" for c in keep), "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), "passes", F.col("last").alias("last_pass")))
+    place = F.struct(F.lit(slices).cast("long").alias("slices"), F.col("d.slice").alias("slice"), "key", F.col("rest"))
+    return (placed.withColumn("budget", budget).withColumn("passes", passes).withColumn("rest", rest).withColumn("last", words_taken("rest"))
+            .select("doc_id", "d.source", "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), "passes", F.col("last").alias("last_pass"), place.alias("place")))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -66,19 +80,35 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), F.lit(1), n.cast("int")), " ")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as the mix takes it, the one at a source's cut shortened to its first words."""
-    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
-    taken = mix_sources(rows, keep=["row"]).where("taken > 0")
-    turn = F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes") + (F.col("last_pass") > 0).cast("long")))
+def mixed_documents(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, the one at a source's cut shortened to its first words.
+
+    The last pass over a source ends at one place of its order. All documents are held against that place where they are read,
+    so no texts are copied to a table in between or shuffled, except those that stand at the place itself.
+    """
+    last = F.max(F.when(F.col("last_pass") > 0, F.col("place")))
+    ends = staged(mix_sources(docs, slice_rows=slice_rows).groupBy("source", "passes").agg(last.alias("end")), "mixture-ends")
+    key, row = random_key(), F.struct(*docs.columns).alias("row")
+    rows = docs.where(F.col("text").rlike(WORD)).select("doc_id", "source", "text", key.alias("key"), row).alias("d").join(
+        F.broadcast(ends.alias("e")), F.col("d.source").eqNullSafe(F.col("e.source"))).drop(F.col("e.source"))
+    # Where no words are left for a last pass, the end is made of NULLs, which stand before every place.
+    place, end = F.struct(F.pmod("key", "end.slices").alias("slice"), "key"), F.struct("end.slice", "end.key")
+    at_end, times = place == end, F.col("passes") + (place < end).cast("long")
+    whole = rows.where(~at_end).withColumn("times", times).where("times > 0").withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
+
+    # Repeated rows stand at one place, so the words left there are dealt out among them.
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    ending = rows.where(at_end).withColumn("size", word_count("text")).withColumn("rest", F.col("end.rest") - before).withColumn("last_pass", words_taken("rest"))
+    times = F.col("passes") + (F.col("last_pass") > 0).cast("long")
+    turns = ending.withColumn("times", times).where("times > 0").withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
     cut = (F.col("turn") > F.col("passes")) & (F.col("last_pass") < F.col("size"))
     own = {c: F.col("row")[c] for c in docs.columns}
     changed = {"text": first_words(own["text"], F.col("last_pass"))}
     if "n_chars" in own:
         changed["n_chars"] = F.char_length(changed["text"]).cast(docs.schema["n_chars"].dataType)
-    return taken.withColumn("turn", turn).select(*(F.when(cut, changed[c]).otherwise(x).alias(c) if c in changed else x.alias(c) for c, x in own.items()))
+    return whole.unionByName(turns.select(*(F.when(cut, changed[c]).otherwise(x).alias(c) if c in changed else x.alias(c) for c, x in own.items())))
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Decide how many words of each document a weighted mix of all sources takes."""
-    return mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).drop("source", "passes", "last_pass")
+    return mix_sources(spark.read.parquet(f"{tables}/documents.parquet")).drop("source", "passes", "last_pass", "place")
