@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -181,6 +181,7 @@ text_values = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_cate
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(text_values, text_values), min_size=1, max_size=8))
+@example([(None, '"\x00')])
 def test_target_csv_round_trip(spark, tmp_path_factory, rows):
     """Any text survives the target CSV writer and reader, apart from NULL and '' which both become empty."""
     folder = str(tmp_path_factory.mktemp("csv"))
